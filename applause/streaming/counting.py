@@ -30,8 +30,9 @@ from applause.plans.results import encode_results
 
 LATENESS = "5 seconds"
 SNAPSHOT_EVERY = "5 seconds"
-# Repeated deliveries of a record share its append time, so a short delay bounds dedup state.
-COPY_DELAY = "5 seconds"
+# Repeated deliveries of a record share its append time, so dedup state only
+# needs to cover how far one topic partition's append time may lag another's.
+COPY_DELAY = "30 minutes"
 
 
 def distinct_stream(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
@@ -137,7 +138,7 @@ def start_service(
     if with_tap:
         # The tap keeps no state; its checkpoint only lets a restarted replay resume.
         tap = (
-            tap_rows(distinct_stream(records)).writeStream.outputMode("append")
+            tap_rows(records).writeStream.outputMode("append")
             .foreachBatch(write_batch(run.tap))
             .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "tap"))
         )
