@@ -59,6 +59,8 @@ def build_session(app_name: str = "applause", master: str | None = None) -> Spar
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Envelope parsing is CPU-bound per byte; smaller post-shuffle partitions keep every core busy.
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
