@@ -10,7 +10,7 @@ from applause.functions.jsontext import has_scalar_element, is_json_array, is_js
 from applause.operators.windows import keep_popular, result_rows, window_counts
 from applause.schemas import ENVELOPE
 from applause.session import use_utc
-from applause.sources.landing import strip_bom
+from applause.sources.landing import landing_files, strip_bom
 from applause.sources.tables import read_table
 
 
@@ -61,3 +61,24 @@ def file_landing_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uploaded files that give no events, with the reason, so they can be resent."""
     use_utc(spark)
     return landing_rejects(read_table(spark, base_dir, "reaction_files", "file_path", "size_bytes", "content"))
+
+
+def start_landing_counts(spark: SparkSession, folder: str, out_dir: str, available_now: bool = False):
+    """Count reactions from files as they land; each file is read once, the table is rewritten per trigger.
+
+    The landing stream has no lateness cut (uploads arrive late by nature), so
+    the count table is kept whole in complete mode, as the snapshot view is.
+    """
+    use_utc(spark)
+    counts = keep_popular(window_counts(file_events(landing_files(spark, folder)).where(F.col("event_time").isNotNull())))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/counts")
+
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/landing")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -20,4 +20,4 @@ def landing_files(spark: SparkSession, folder: str, stream: bool = True) -> Data
     """Files of a landing folder as (file_path, content); as a stream, each new file is read once."""
     reader = spark.readStream if stream else spark.read
     df = reader.format("text").option("wholetext", "true").load(folder)
-    return df.select(F.input_file_name().alias("file_path"), F.col("value").alias("content"))
+    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))

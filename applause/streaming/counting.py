@@ -40,6 +40,16 @@ def distinct_stream(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
     return records.withWatermark("append_ts", delay).dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
 
 
+def resent_envelopes_dropped(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+    """Keep the first record of each byte-identical value within a partition, as a stream.
+
+    Resends follow their original within minutes, so state is bounded by the
+    watermark on append time; values are matched on a SHA-256 digest.
+    """
+    keyed = records.withColumn("digest", F.sha2(F.col("msg_value"), 256))
+    return keyed.withWatermark("append_ts", delay).dropDuplicatesWithinWatermark(["partition_no", "digest"])
+
+
 def tap_rows(records: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text, in full, invalid bytes shown as U+FFFD."""
     return records.select(
