@@ -21,6 +21,7 @@ def records(spark, values):
 
 
 def test_edge_envelopes(spark):
+    # Made-up records for the test, some deliberately broken or cut short.
     values = [
         b"[" + E + b"," + E + b"]",  # two events
         E,  # a bare object is one event
