@@ -69,7 +69,6 @@ def unpack_rows(records):
 
 
 def window_starts(t: dt.datetime, size_s=10, slide_s=5):
-    us = int((t - dt.datetime(1970, 1, 1, tzinfo=UTC)).total_seconds() * 1_000_000)
     us = (t - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
     step = slide_s * 1_000_000
     last = (us // step) * step
