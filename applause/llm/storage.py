@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from applause.session import shared_root
+from applause.session import fresh_dir
 
 
 def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` computed once into the folder of ``spark.checkpoint.dir``.
+    """``df`` computed once and written to a new folder under ``spark.checkpoint.dir``.
 
-    The files are shared, so a lost executor costs no recomputation, and Spark's
-    own cleaner removes them once nothing refers to them.
+    Every executor reaches the files, so losing one costs no recomputation. The folder is removed when
+    the session's process ends.
     """
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "table")
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
