@@ -9,8 +9,7 @@ their weights. k is the share of good documents among the labelled ones, plus tw
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from applause.llm.ranking import largest_cut
 from applause.llm.samples import labelled_sample
 from applause.llm.storage import stored
-from applause.llm.subwords import Memory, chunks
+from applause.llm.subwords import chunks, remembered
 from applause.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -34,18 +33,13 @@ SHARPNESS = 60.0
 TOKEN = regex.compile(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]+")
 
 
-def _token_hashes(chunk: str) -> bytes:
-    return np.array([xxhash.xxh64_intdigest(t) for t in TOKEN.findall(chunk.lower())], np.uint64).tobytes()
-
-
-@lru_cache(maxsize=1)
-def _known_chunks() -> Memory:
-    return Memory(_token_hashes)
+def _token_hasher(_: str) -> Callable[[str], bytes]:
+    return lambda chunk: np.array([xxhash.xxh64_intdigest(t) for t in TOKEN.findall(chunk.lower())], np.uint64).tobytes()
 
 
 def features(text: str | None) -> np.ndarray:
     """Buckets of a text's words, numbers and runs of signs, and of their neighbouring pairs."""
-    single = np.frombuffer(b"".join(map(_known_chunks().__getitem__, chunks(text))), np.uint64)
+    single = np.frombuffer(b"".join(map(remembered(_token_hasher, "").__getitem__, chunks(text))), np.uint64)
     pairs = single[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:]
     return (np.concatenate((single, pairs ^ (pairs >> np.uint64(31)))) % np.uint64(BUCKETS)).astype(np.int64)
 

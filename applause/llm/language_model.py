@@ -118,11 +118,16 @@ def _automaton(docs: DataFrame, totals: DataFrame) -> Backoff:
     model = Backoff(train_tokens, distinct, discount, states, np.full((width, width), np.nan), np.zeros(width))
     counts = np.concatenate(([0], [r.c for r in sorted(frequent)]))
     pairs = _successions(docs, states).where((F.col("n") > 1) & (F.col("n") >= train_tokens * ARC_SHARE)).toPandas()
-    first, second = pairs["pair"].to_numpy() // width, pairs["pair"].to_numpy() % width
-    likely = (pairs["n"].to_numpy() - ARC_DISCOUNT) / counts[first]
+    first, second, n = pairs["pair"].to_numpy() // width, pairs["pair"].to_numpy() % width, pairs["n"].to_numpy()
+    root = 10 ** model.root(counts[second])
+    # An arc that chance alone explains would only add noise: the root already predicts the word there.
+    expected = counts[first] * root
+    telling = n > expected + 2 * np.sqrt(expected)
+    first, second, root = first[telling], second[telling], root[telling]
+    likely = (n[telling] - ARC_DISCOUNT) / counts[first]
     model.arcs[first, second] = np.log10(likely)
-    left = 1 - np.bincount(first, likely, width)
-    root_left = 1 - np.bincount(first, 10 ** model.root(counts[second]), width)
+    # What the arcs leave goes to the other words, in the root's proportions.
+    left, root_left = 1 - np.bincount(first, likely, width), 1 - np.bincount(first, root, width)
     model.failure[:] = np.log10(np.maximum(left, 1e-12) / np.maximum(root_left, 1e-12))
     return model
 

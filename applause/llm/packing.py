@@ -9,8 +9,7 @@ the short documents at the end fill what is left.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applause.llm.storage import stored
-from applause.llm.subwords import SPECIAL_MARK, Memory, WordSplitter, chunks, default_vocabulary, load_tokenizer
+from applause.llm.subwords import SPECIAL_MARK, Memory, WordSplitter, chunks, default_vocabulary, load_tokenizer, remembered
 from applause.sources.tables import read_table
 
 END_ID = 1
@@ -32,9 +31,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
-@lru_cache(maxsize=1)
-def _chunk_ids(path: str) -> Memory:
-    """Little-endian ids of a chunk, remembered by each Python worker."""
+def _chunk_encoder(path: str) -> Callable[[str], bytes]:
+    """Little-endian ids of a chunk."""
     tokenizer, splitter = load_tokenizer(path), WordSplitter(path)
     model = tokenizer.model
 
@@ -48,12 +46,12 @@ def _chunk_ids(path: str) -> Memory:
             return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(words.__getitem__, splitter.words(chunk)))
 
-    return Memory(encode)
+    return encode
 
 
 def document_ids(text: str | None, vocabulary: str) -> bytes:
     """A text's token ids and the end id, as little-endian 32-bit numbers."""
-    return b"".join(map(_chunk_ids(vocabulary).__getitem__, chunks(text))) + END_ID.to_bytes(4, "little")
+    return b"".join(map(remembered(_chunk_encoder, vocabulary).__getitem__, chunks(text))) + END_ID.to_bytes(4, "little")
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:

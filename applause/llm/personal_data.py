@@ -68,7 +68,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(9, 15)),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "0", _valid_account, base=False),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])", "0", None, 0.4, r"(?i)token|secret|passw|api.?key|credential", False),
-    Kind("local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "0", None, 0.3, r"(?i)phone|\btel\b|\bcall\b|mobile|\bfax\b", False),
+    Kind("local_phone", r"(?<![0-9+(])(?<!\+[0-9]{1,3}[\x20.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "0", None, 0.3, r"(?i)phone|\btel\b|\bcall\b|mobile|\bfax\b", False),
 )
 
 

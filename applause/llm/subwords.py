@@ -72,6 +72,12 @@ class Memory(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def remembered(make: Callable[[str], Callable], path: str) -> Memory:
+    """The memory of ``make(path)`` in this Python worker. Workers outlive tasks; a new function replaces the last one's."""
+    return Memory(make(path))
+
+
 def chunks(text: str | None) -> list[str]:
     """Space-free parts of a text; null has none but the empty one."""
     return (text or "").replace("\n", " ").split(" ")

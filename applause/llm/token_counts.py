@@ -9,13 +9,13 @@ follows links, and the completed pieces are added up from the precomputed counts
 from __future__ import annotations
 
 from collections import deque
-from functools import lru_cache
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applause.llm.subwords import Memory, WordSplitter, chunks, default_vocabulary, load_tokenizer
+from applause.llm.subwords import WordSplitter, chunks, default_vocabulary, load_tokenizer, remembered
 from applause.sources.tables import read_table
 
 WORD_END = "</w>"
@@ -88,16 +88,15 @@ class PieceCounter:
         return total
 
 
-@lru_cache(maxsize=1)
-def _chunk_counts(path: str) -> Memory:
-    """(words, pieces) of a chunk, remembered by each Python worker."""
+def _chunk_counter(path: str) -> Callable[[str], complex]:
+    """(words, pieces) of a chunk, as the two parts of a complex number."""
     counter, splitter = PieceCounter(list(load_tokenizer(path).get_vocab())), WordSplitter(path)
 
     def measure(chunk: str) -> complex:
         words = splitter.words(chunk)
         return complex(len(words), sum(map(counter.count, words)))
 
-    return Memory(measure)
+    return measure
 
 
 def with_token_counts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -108,8 +107,8 @@ def with_token_counts(docs: DataFrame, vocabulary: str, text: str = "text") -> D
 
     @F.pandas_udf("n_words long, n_tokens long")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        # Both counts of a chunk travel as the two parts of one complex number, so one sum adds both.
-        known = _chunk_counts(vocabulary).__getitem__
+        # One sum adds both counts.
+        known = remembered(_chunk_counter, vocabulary).__getitem__
         totals = [sum(map(known, chunks(text)), 0j) for text in texts]
         return pd.DataFrame({"n_words": [int(t.real) for t in totals], "n_tokens": [int(t.imag) for t in totals]})
 

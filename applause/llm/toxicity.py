@@ -111,13 +111,20 @@ class ClassModels:
             total += self._open.get(gram[:-1], 0.0) if found is None else found
         return total
 
+    def _clear_ratio(self, word: bytes) -> float:
+        return max(0.0, self.word(word) - CLEAR_RATIO)
+
+    def __getstate__(self) -> dict:
+        """Tasks start with an empty memory of words."""
+        return self.__dict__ | {"_words": None}
+
     def evidence(self, text: str | None) -> tuple[float, float]:
         """Mean ratio of a text's words, and the mean times the root of their number; zeros without words.
 
         Ratios below ``CLEAR_RATIO`` count as none: added up over a long text, they tell its language and topic.
         """
         if self._words is None:
-            self._words = Memory(lambda word: max(0.0, self.word(word) - CLEAR_RATIO))
+            self._words = Memory(self._clear_ratio)
         words = words_of(text)
         mean = sum(map(self._words.__getitem__, words)) / max(1, len(words))
         return mean, mean * math.sqrt(len(words))
