@@ -52,8 +52,3 @@ def wire_text(ts: Column) -> Column:
 
 def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
-
-
-def millis_floor(us: Column) -> Column:
-    """Whole milliseconds rounded down (towards minus infinity)."""
-    return F.floor(us / F.lit(1000)).cast("bigint")

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON text of a numeric zero as the variant type renders it: 0, -0, 0.0, 0E+5 ...
+_VALUE_END = "<end of value>"
 _ZERO_NUMBER = r"^-?0+(\.0+)?([eE][+-]?[0-9]+)?$"
 
 
@@ -20,8 +21,14 @@ def decoded_text(value: Column | str) -> Column:
 
 
 def json_value(text: Column) -> Column:
-    """The text parsed as a variant; null when it is not JSON."""
-    return F.try_parse_json(text)
+    """The text parsed as a variant; null when it is not exactly one complete JSON value.
+
+    The parser stops after the first value. Wrapped in an array before a marker, a text with anything after its value
+    leaves the marker out of place or the array broken. Of repeated keys the last counts (see ``use_utc``).
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_VALUE_END}"]')))
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == _VALUE_END) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_array(v: Column) -> Column:
@@ -50,16 +57,6 @@ def is_truthy(field_text: Column) -> Column:
     )
 
 
-def element_kinds(v: Column) -> Column:
-    """For a JSON array, the set of its element kinds (object, array, string, ...)."""
-    return F.array_distinct(
-        F.transform(
-            F.try_variant_get(v, "$", "array<variant>"),
-            lambda e: F.regexp_extract(F.schema_of_variant(e), r"^([A-Z]+)", 1),
-        )
-    )
-
-
 def has_scalar_element(v: Column) -> Column:
     """True when a JSON array holds a number, string or boolean element."""
     return F.exists(

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from applause.functions.eventtime import wire_time
 from applause.functions.jsontext import (
@@ -37,7 +38,23 @@ EVENT_COLUMNS = ("user_id", "emoji_type", "ts_text", "event_time")
 
 def parsed_envelope(value: Column | str = "msg_value") -> Column:
     """The record value parsed as an array of events; null when it yields nothing parseable."""
-    return F.from_json(decoded_text(value), ENVELOPE)
+    return events_of(decoded_text(value))
+
+
+def events_of(text: Column) -> Column:
+    """JSON text of an array of events or of one event as an array; null unless it is one complete value.
+
+    The typed parser stops after the first value and accepts single quotes and NaN. Inside an object, a second field is
+    read only if nothing but the value stands before it.
+    """
+
+    def read(kind: DataType) -> Column:
+        fields = StructType([StructField("value", kind), StructField("end", BooleanType())])
+        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+        return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), fields, strict)
+
+    one, many = read(ENVELOPE.elementType), read(ENVELOPE)
+    return F.when(text.rlike(r"^\s*\{"), F.when(one["end"], F.array(one["value"]))).otherwise(F.when(many["end"], many["value"]))
 
 
 def unpack(records: DataFrame, keep: tuple[str, ...] = ("partition_no", "msg_offset")) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from applause.functions.eventtime import file_time
 from applause.functions.jsontext import has_scalar_element, is_json_array, is_json_object, json_value
+from applause.operators.envelopes import events_of
 from applause.operators.windows import keep_popular, result_rows, window_counts
-from applause.schemas import ENVELOPE
 from applause.session import use_utc
 from applause.sources.landing import landing_files, strip_bom
 from applause.sources.tables import read_table
@@ -16,7 +16,7 @@ from applause.sources.tables import read_table
 
 def file_events(files: DataFrame) -> DataFrame:
     """Events of landing files; times accept the wire format or ``yyyy-MM-dd HH:mm:ss`` (UTC)."""
-    parsed = F.from_json(strip_bom(F.col("content")), ENVELOPE)
+    parsed = events_of(strip_bom(F.col("content")))
     ev = files.select("file_path", F.posexplode(parsed).alias("position", "event"))
     return ev.select(
         "file_path",
@@ -43,7 +43,7 @@ def event_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_rejects(files: DataFrame) -> DataFrame:
     """Files giving no events with the reason: invalid_json, bad_element, empty or not_envelope."""
     text = strip_bom(F.col("content"))
-    parsed = F.from_json(text, ENVELOPE)
+    parsed = events_of(text)
     v = json_value(text)
     reason = (
         F.when(v.isNull(), F.lit("invalid_json"))

@@ -70,10 +70,13 @@ def decode_results(spark: SparkSession, base_dir: str) -> DataFrame:
 def result_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Result records the relay cannot forward: 'not_json' or 'missing_key'."""
     use_utc(spark)
-    parsed = parsed_results(result_records(spark, base_dir, "msg_value"))
-    reason = F.when(
-        F.col("v").isNull() | ~is_json_object(F.col("v")), F.lit("not_json")
-    ).otherwise(F.lit("missing_key"))
+    return rejected(parsed_results(result_records(spark, base_dir, "msg_value")))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Records that are not accepted, with the reason."""
+    is_object = F.coalesce(is_json_object(F.col("v")), F.lit(False))
+    reason = F.when(is_object, F.lit("missing_key")).otherwise(F.lit("not_json"))
     return parsed.where(~F.col("accepted")).select("partition_no", "msg_offset", reason.alias("reason"))
 
 

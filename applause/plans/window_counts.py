@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from applause.functions.eventtime import bound_text, wire_time
 from applause.functions.jsontext import decoded_text, is_truthy
-from applause.operators.envelopes import timed
-from applause.schemas import ENVELOPE, RAW_FIELDS
+from applause.operators.envelopes import events_of, timed
 from applause.operators.windows import keep_popular, result_rows, window_counts
 from applause.plans.common import events, timed_events
+from applause.schemas import RAW_FIELDS
 from applause.session import use_utc
 from applause.sources.topics import raw_records
 
@@ -144,7 +144,7 @@ def validated_popular_reactions(spark: SparkSession, base_dir: str) -> DataFrame
     records = raw_records(spark, base_dir, "msg_value")
     text = decoded_text("msg_value")
     pairs = F.arrays_zip(
-        F.from_json(text, ENVELOPE).alias("event"), F.from_json(text, RAW_FIELDS).alias("raw")
+        events_of(text).alias("event"), F.from_json(text, RAW_FIELDS).alias("raw")
     )
     exploded = records.select(F.explode(pairs).alias("p"))
     ok = (

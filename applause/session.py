@@ -17,7 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; window bounds and wire times are UTC text."""
+    """Pin the session settings that results depend on.
+
+    Window bounds and wire times are UTC text, and of a JSON object's repeated keys the last one counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

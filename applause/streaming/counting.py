@@ -30,24 +30,6 @@ from applause.plans.results import encode_results
 
 LATENESS = "5 seconds"
 SNAPSHOT_EVERY = "5 seconds"
-# Repeated deliveries of a record share its append time, so dedup state only
-# needs to cover how far one topic partition's append time may lag another's.
-COPY_DELAY = "30 minutes"
-
-
-def distinct_stream(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a record (same partition and offset) with bounded state."""
-    return records.withWatermark("append_ts", delay).dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
-
-
-def resent_envelopes_dropped(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Keep the first record of each byte-identical value within a partition, as a stream.
-
-    Resends follow their original within minutes, so state is bounded by the
-    watermark on append time; values are matched on a SHA-256 digest.
-    """
-    keyed = records.withColumn("digest", F.sha2(F.col("msg_value"), 256))
-    return keyed.withWatermark("append_ts", delay).dropDuplicatesWithinWatermark(["partition_no", "digest"])
 
 
 def tap_rows(records: DataFrame) -> DataFrame:
@@ -170,13 +152,18 @@ def start_service(
 
 
 def run_until_any_ends(spark: SparkSession, run: ServiceRun) -> None:
-    """Live mode: when either counting query ends, stop every query of the run."""
+    """Live mode: when either counting query ends or fails, stop every query of the run.
+
+    A failure is raised again once all queries are stopped.
+    """
     counting = [q for name, q in run.queries.items() if name in ("changelog", "snapshot")]
-    while all(q.isActive for q in counting):
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-    for q in run.queries.values():
-        q.stop()
+    try:
+        while all(q.isActive for q in counting):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+    finally:
+        for q in run.queries.values():
+            q.stop()
 
 
 def finish(run: ServiceRun) -> None:
