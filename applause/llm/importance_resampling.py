@@ -30,6 +30,8 @@ BUCKETS = 1 << 16
 TARGET_DOCS = 4_000
 #: How strongly the length-normalised ratio (nats a feature) counts against the noise.
 SHARPNESS = 60.0
+#: Chunks that a Python worker remembers.
+KNOWN_CHUNKS = 150_000
 TOKEN = regex.compile(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]+")
 
 
@@ -39,7 +41,7 @@ def _token_hasher(_: str) -> Callable[[str], bytes]:
 
 def features(text: str | None) -> np.ndarray:
     """Buckets of a text's words, numbers and runs of signs, and of their neighbouring pairs."""
-    single = np.frombuffer(b"".join(map(remembered(_token_hasher, "").__getitem__, chunks(text))), np.uint64)
+    single = np.frombuffer(b"".join(map(remembered(_token_hasher, "", KNOWN_CHUNKS).__getitem__, chunks(text))), np.uint64)
     pairs = single[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:]
     return (np.concatenate((single, pairs ^ (pairs >> np.uint64(31)))) % np.uint64(BUCKETS)).astype(np.int64)
 

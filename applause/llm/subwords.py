@@ -73,9 +73,9 @@ class Memory(dict):
 
 
 @lru_cache(maxsize=1)
-def remembered(make: Callable[[str], Callable], path: str) -> Memory:
+def remembered(make: Callable[[str], Callable], path: str, limit: int = MEMORY_CHUNKS) -> Memory:
     """The memory of ``make(path)`` in this Python worker. Workers outlive tasks; a new function replaces the last one's."""
-    return Memory(make(path))
+    return Memory(make(path), limit)
 
 
 def chunks(text: str | None) -> list[str]:
