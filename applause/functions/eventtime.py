@@ -16,6 +16,10 @@ WIRE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3
 FILE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # A result window bound.
 BOUND_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Date, T or a space, time, up to 6 fraction digits, and Z, an offset or nothing (UTC).
+LOOSE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+# Milliseconds since 1970 UTC.
+EPOCH_MILLIS = r"^[0-9]{13}\z"
 
 WIRE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 BOUND_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
@@ -50,5 +54,22 @@ def wire_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
+def recovered_time(text: Column) -> Column:
+    """Time text in the looser shapes that clients also send; null for anything else or an impossible date."""
+    return F.when(text.rlike(LOOSE_SHAPE), text.try_cast("timestamp")).when(
+        text.rlike(EPOCH_MILLIS), F.timestamp_millis(text.try_cast("bigint"))
+    )
+
+
 def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
+
+
+def slot(ts: Column, length_us: int) -> Column:
+    """The number of the ``length_us`` long slot, counted from 1970 UTC, that holds ``ts``."""
+    t = micros(ts)
+    return ((t - F.pmod(t, F.lit(length_us))) / F.lit(length_us)).cast("bigint")
+
+
+def slot_start(number: Column, length_us: int) -> Column:
+    return F.timestamp_micros(number * F.lit(length_us))

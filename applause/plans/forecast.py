@@ -1,21 +1,21 @@
 """Reaction volume forecast: reactions per minute for the next ten minutes.
 
-The model is a least-squares trend over the most recent minutes of arrival
-volume (empty minutes count as zero), extrapolated ahead and floored at zero.
-The per-minute series is an aggregate whose size is the number of minutes of
-the match, not the number of reactions; the fit uses Spark's ``regr_*``
-aggregates.
+Excitement bursts and fades. The forecast learns from the whole match how a
+minute as busy as the latest one went on: it is the median volume that
+followed such minutes, for each number of minutes ahead. Minutes are equally busy when their
+volumes share a power of two. The series holds one row per minute,
+however many reactions there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applause.plans.common import events
 
-HISTORY_MINUTES = 30
 HORIZON_MINUTES = 10
+MIN_EXAMPLES = 3
 
 
 def minute_volume(ev: DataFrame, ts: str = "append_ts") -> DataFrame:
@@ -23,37 +23,39 @@ def minute_volume(ev: DataFrame, ts: str = "append_ts") -> DataFrame:
     return ev.groupBy(F.date_trunc("minute", ts).alias("minute_start")).agg(F.count(F.lit(1)).alias("n_events"))
 
 
-def trend_forecast(per_minute: DataFrame, history: int = HISTORY_MINUTES, horizon: int = HORIZON_MINUTES) -> DataFrame:
-    """Fit ``n = a + b * x`` over the last ``history`` minutes and forecast ``horizon`` minutes ahead."""
-    last = per_minute.agg(F.max("minute_start").alias("last"))
-    grid = last.select(
-        F.explode(
-            F.sequence(
-                F.col("last") - F.make_interval(mins=F.lit(history - 1)), F.col("last"), F.expr("INTERVAL 1 MINUTE")
-            )
-        ).alias("minute_start"),
-        "last",
+def rhythm_forecast(per_minute: DataFrame, horizon: int = HORIZON_MINUTES) -> DataFrame:
+    """Forecast ``horizon`` minutes after the last one; minutes without events count as zero.
+
+    ``n_examples`` is how many equally busy minutes were followed that far. With fewer than
+    ``MIN_EXAMPLES``, the forecast is the median of all minutes.
+    """
+    minute = (F.unix_seconds("minute_start") / 60).cast("bigint")
+    counted = per_minute.select(minute.alias("minute"), "n_events")
+    span = counted.agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+    series = (
+        span.select("last", F.explode(F.sequence("first", "last")).alias("minute"))
+        .join(counted, "minute", "left")
+        .select("last", "minute", F.coalesce("n_events", F.lit(0)).alias("n"))
+        .withColumn("busy", F.floor(F.log2(F.col("n") + 1)))
     )
-    filled = grid.join(per_minute, "minute_start", "left").select(
-        "last",
-        ((F.unix_seconds("minute_start") - F.unix_seconds("last")) / 60 + (history - 1)).alias("x"),
-        F.coalesce(F.col("n_events"), F.lit(0)).cast("double").alias("y"),
+    latest = series.where("minute = last").select("last", F.col("busy").alias("busy_now"))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    followed = series.select("busy", "minute", steps.alias("horizon")).withColumn(
+        "minute", F.col("minute") + F.col("horizon")
+    ).join(series.select("minute", "n"), "minute")
+    examples = followed.join(latest.select(F.col("busy_now").alias("busy")), "busy").groupBy("horizon").agg(
+        F.median("n").alias("after"), F.count(F.lit(1)).alias("n_examples")
     )
-    fit = filled.groupBy("last").agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.avg("y").alias("mean"),
-    )
-    ahead = fit.select("last", "slope", "intercept", "mean", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    raw = F.coalesce(F.col("intercept") + F.col("slope") * (F.col("h") + history - 1), F.col("mean"))
+    usual = series.groupBy("last").agg(F.median("n").alias("usual"))
+    ahead = usual.select("last", "usual", steps.alias("horizon")).join(examples, "horizon", "left")
     return ahead.select(
-        (F.col("last") + F.make_interval(mins=F.col("h"))).alias("minute_start"),
-        F.col("h").cast("int").alias("horizon"),
-        F.greatest(raw, F.lit(0.0)).alias("forecast_events"),
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_minute"),
+        F.timestamp_seconds((F.col("last") + F.col("horizon")) * 60).alias("minute_start"),
+        "horizon",
+        F.when(F.col("n_examples") >= MIN_EXAMPLES, F.col("after")).otherwise(F.col("usual")).alias("forecast_events"),
+        F.coalesce("n_examples", F.lit(0)).alias("n_examples"),
     )
 
 
 def reaction_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast reactions per minute for the ten minutes after the last arrival minute."""
-    return trend_forecast(minute_volume(events(spark, base_dir, "append_ts")))
+    return rhythm_forecast(minute_volume(events(spark, base_dir, "append_ts")))

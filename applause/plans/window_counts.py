@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from applause.functions.eventtime import bound_text, wire_time
+from applause.functions.eventtime import bound_text, slot, slot_start, wire_time
 from applause.functions.jsontext import decoded_text, is_truthy
 from applause.operators.envelopes import events_of, timed
 from applause.operators.windows import keep_popular, result_rows, window_counts
@@ -19,6 +19,8 @@ from applause.schemas import RAW_FIELDS
 from applause.session import use_utc
 from applause.sources.topics import raw_records
 
+BURST_US = 5_000_000
+
 
 def sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All (window, type) counts, 10 s windows sliding 5 s, no threshold."""
@@ -186,28 +188,27 @@ def bot_filtered_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return result_rows(keep_popular(window_counts(kept)))
 
 
-def reaction_burst_detection(
-    spark: SparkSession, base_dir: str, min_events: int = 50, factor: float = 3.0, lookback: int = 60
-) -> DataFrame:
-    """5 s buckets with at least ``min_events`` and ``factor`` times the trailing 5 min mean.
+def bursts(per_slot: DataFrame, min_events: int = 50, factor: float = 3.0, lookback: int = 60) -> DataFrame:
+    """Slots with at least ``min_events`` events and ``factor`` times the mean of the ``lookback`` slots before.
 
-    The trailing sum is built by sending each bucket's count forward to the
-    next ``lookback`` buckets and summing per target bucket: a distributed
+    Every slot's count is sent forward to the next ``lookback`` slots and summed there: a distributed
     aggregate, with no global ordered window.
     """
+    ahead = per_slot.select(
+        F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + lookback)).alias("slot"), "n_events"
+    )
+    trailing = ahead.groupBy("slot").agg(F.sum("n_events").alias("before"))
+    mean = F.coalesce(F.col("before"), F.lit(0)).cast("double") / F.lit(float(lookback))
+    joined = per_slot.where(F.col("n_events") >= min_events).join(trailing, "slot", "left")
+    return joined.select("slot", "n_events", mean.alias("trailing_mean")).where(
+        F.col("n_events").cast("double") >= F.lit(factor) * F.col("trailing_mean")
+    )
+
+
+def reaction_burst_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """5 s slots with at least 50 events and three times the mean of the five minutes before."""
     ev = timed_events(spark, base_dir)
-    bucket_us = 5_000_000
-    buckets = ev.groupBy(
-        F.floor(F.unix_micros("event_time") / F.lit(bucket_us)).cast("bigint").alias("b")
-    ).agg(F.count(F.lit(1)).alias("n_events"))
-    ahead = buckets.select(
-        "b", "n_events", F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("k")
-    ).select((F.col("b") + F.col("k")).alias("b"), "n_events")
-    trailing = ahead.groupBy("b").agg(F.sum("n_events").alias("trailing_sum"))
-    joined = buckets.where(F.col("n_events") >= min_events).join(trailing, "b", "left")
-    mean = F.coalesce(F.col("trailing_sum"), F.lit(0)).cast("double") / F.lit(float(lookback))
-    return joined.select(
-        F.timestamp_micros(F.col("b") * F.lit(bucket_us)).alias("bucket_start"),
-        "n_events",
-        mean.alias("trailing_mean"),
-    ).where(F.col("n_events").cast("double") >= F.lit(factor) * F.col("trailing_mean"))
+    per_slot = ev.groupBy(slot(F.col("event_time"), BURST_US).alias("slot")).agg(F.count(F.lit(1)).alias("n_events"))
+    return bursts(per_slot).select(
+        slot_start(F.col("slot"), BURST_US).alias("bucket_start"), "n_events", "trailing_mean"
+    )

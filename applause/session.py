@@ -48,10 +48,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared root for one run of one job."""
-    root = shared_root(spark)
-    path = os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    """An unused folder under the shared root for one run of one job, removed when the session's process ends."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+    files = own.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(own)
+    files.deleteOnExit(own)
+    return f"{own}/data"
 
 
 def build_session(app_name: str = "applause", master: str | None = None) -> SparkSession:

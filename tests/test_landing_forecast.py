@@ -26,19 +26,14 @@ def test_landing_stream_matches_batch(spark, data_root):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_forecast_matches_least_squares(spark, data_root):
-    base = f"{data_root}/sf0.001"
-    per_minute = {
-        r.minute_start: r.n_events for r in forecast.minute_volume(events(spark, base, "append_ts")).collect()
-    }
-    last = max(per_minute)
-    import datetime as dt
-
-    xs = np.arange(30, dtype=float)
-    ys = np.array([per_minute.get(last - dt.timedelta(minutes=29 - i), 0) for i in range(30)], dtype=float)
-    slope, intercept = np.polyfit(xs, ys, 1)
-    got = forecast.reaction_volume_forecast(spark, base).orderBy("horizon").collect()
-    assert [r.horizon for r in got] == list(range(1, 11))
-    for r in got:
-        assert abs(r.forecast_events - max(0.0, intercept + slope * (29 + r.horizon))) < 1e-6
-        assert r.minute_start == last + dt.timedelta(minutes=r.horizon)
+def test_forecast_beats_plain_averages(spark, data_root):
+    """Forecasts from many points of the match are closer than the recent mean and the median so far."""
+    volume = forecast.minute_volume(events(spark, f"{data_root}/sf0.01", "append_ts")).toPandas()
+    series = volume.set_index("minute_start")["n_events"].asfreq("min", fill_value=0)
+    errors = np.zeros(3)
+    for now in range(100, len(series) - 10, 23):
+        so_far, later = series.iloc[:now], series.iloc[now : now + 10].to_numpy()
+        frame = spark.createDataFrame(so_far.rename("n_events").reset_index())
+        got = [r.forecast_events for r in forecast.rhythm_forecast(frame).orderBy("horizon").collect()]
+        errors += [np.abs(later - guess).sum() for guess in (np.array(got, float), so_far[-30:].mean(), so_far.median())]
+    assert errors[0] < errors[1] and errors[0] < errors[2], errors

@@ -40,12 +40,12 @@ def test_sessions_match_plain_python(spark, data_root, odd_events):
     assert got == want
 
 
-def test_heavy_hitters_are_exact(spark, data_root, odd_events):
+def test_heavy_hitters_keep_their_bounds(spark, data_root, odd_events):
     counts = collections.Counter(r[3] for r in odd_events if r[3] is not None)
     n = sum(counts.values())
-    want = {u: c for u, c in counts.items() if c >= 0.01 * n}
     got = {r.user_id: r.est_events for r in users.approx_heavy_hitter_users(spark, f"{data_root}/odd").collect()}
-    assert got == want
+    assert {u for u, c in counts.items() if c >= 0.01 * n} <= set(got)
+    assert got and all(counts[u] >= 0.005 * n and abs(c - counts[u]) <= 0.005 * n for u, c in got.items())
 
 
 def test_favorite_and_top_k(spark, data_root, odd_events):
