@@ -9,24 +9,27 @@ from applause.functions.eventtime import micros
 from applause.functions.textfold import fold_type
 from applause.operators.envelopes import rejected_records, timed, value_kind, with_event_count
 from applause.plans.common import events, timed_events
-from applause.schemas import KNOWN_TYPES
-from applause.session import use_utc
-from applause.sources.topics import RAW_TOPIC, raw_records
-from applause.sources.tables import read_table
+from applause.schemas import EVENT_ROW, KNOWN_TYPES, RAW_RECORD
+from applause.session import fresh_dir, use_utc
+from applause.sources.topics import raw_records
 
 
 def unpack_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per event with lineage (partition, offset, position), typed fields and event time."""
-    return events(spark, base_dir)
+    """The events table: one row per event with lineage (partition, offset, position), typed fields and event time."""
+    path = fresh_dir(spark, "events")
+    write_events_table(events(spark, base_dir, "append_ts"), path)
+    return spark.read.schema(EVENT_ROW).parquet(path).select(*EVENT_ROW.names)
 
 
-def write_events_table(events_df: DataFrame, path: str, append_ts: str = "append_ts") -> None:
-    """Store events partitioned by hour of append time; rerunning replaces only those hours."""
+def write_events_table(events_df: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Store a batch of events by hour of append time; writing the batch again replaces its own rows only."""
     (
-        events_df.withColumn("append_hour", F.date_format(append_ts, "yyyy-MM-dd-HH"))
+        events_df.select(
+            *EVENT_ROW.names, F.date_format("append_ts", "yyyy-MM-dd-HH").alias("append_hour"), F.lit(batch_id).alias("batch_id")
+        )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("append_hour")
+        .partitionBy("append_hour", "batch_id")
         .parquet(path)
     )
 
@@ -38,20 +41,19 @@ def envelope_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw topic with each (partition_no, msg_offset) once and all columns unchanged."""
+    """The compacted table: each (partition_no, msg_offset) once with all columns unchanged."""
     use_utc(spark)
-    return raw_records(spark, base_dir, "append_ts", "msg_key", "msg_value")
+    path = fresh_dir(spark, "compacted")
+    write_compacted(raw_records(spark, base_dir, "append_ts", "msg_key", "msg_value"), path)
+    return spark.read.schema(RAW_RECORD).parquet(path).select(*RAW_RECORD.names)
 
 
 def write_compacted(records: DataFrame, path: str) -> None:
-    """Write the compacted dump partitioned by topic partition; a rerun rewrites the same table."""
-    (
-        records.repartition("partition_no")
-        .sortWithinPartitions("msg_offset")
-        .write.mode("overwrite")
-        .partitionBy("partition_no")
-        .parquet(path)
-    )
+    """Write the compacted dump in a folder per topic partition; a rerun replaces the table with the same rows.
+
+    Every task writes its own file to each folder, so a hot partition is not gathered in one task.
+    """
+    records.write.mode("overwrite").partitionBy("partition_no").parquet(path)
 
 
 def direct_producer_share(spark: SparkSession, base_dir: str) -> DataFrame:
