@@ -1,22 +1,21 @@
 """Log-probabilities of documents under a smoothed n-gram model of the corpus.
 
-The model is a backoff automaton. Frequent words are states; an arc leaves a state for every frequent
-successor that was seen often enough, and a weighted failure arc leads to the root, which knows every word of the corpus.
-A text is scored in one pass from left to right that carries the state and adds up log-probabilities.
+The model is a backoff automaton. Every word of the training text is a state, with an arc for every word that
+ever followed it there; a weighted failure arc leads to the root, which knows every single word. A text is scored in one pass
+that adds up log-probabilities.
 
-The root's vocabulary grows with the corpus, so it is never sent whole: documents are dealt into shards, and
-each shard receives the counts of its own words. States and arcs are limited by their share of all
-tokens, which bounds their number at every corpus size.
+The model grows with the corpus, so it is never in one place: documents are dealt into shards, and each shard receives
+the corpus counts of its own words and word pairs. To get them, a shard sends sorted 64-bit keys of its n-grams,
+divided by ranges of keys; for each range the counts of all shards are added up and returned in the order of the keys.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +23,10 @@ from applause.llm.storage import stored
 from applause.sources.tables import read_table
 
 SHARD_CHARS = 12_000_000
-#: A word is a state if it makes up this share of the training tokens: 2,000 states at most.
-STATE_SHARE = 1 / 2_000
-#: An arc needs this share of them: a million arcs at most.
-ARC_SHARE = 1e-6
-ARC_DISCOUNT = 0.75
+#: Shards for each range of keys; a range holds about as many n-grams as so many shards.
+SHARDS_A_RANGE = 2
+#: Occurrences of a word at which its arcs count as much as the root.
+ROOT_WEIGHT = 500.0
 #: The end of a text, counted as a token. Words hold no white space, so none equals it.
 END = b"\n"
 
@@ -40,96 +38,87 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class Backoff:
-    """States, arcs and the constants of the root. State 0 is the root."""
+    """The constants of the automaton; its counts come with each call."""
 
     train_tokens: int
     distinct: int
     discount: float
-    states: dict[bytes, int]
-    arcs: np.ndarray  # log10 P(word | state) by state and word number; NaN where there is no arc
-    failure: np.ndarray  # log10 weight of the way to the root
 
     def root(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their training count; all unseen words are one event."""
+        """Probability of words by their training count; all unseen words are one event."""
         if not self.train_tokens:
-            return np.zeros(len(counts))
+            return np.ones(len(counts))
         unseen = self.discount * self.distinct
-        return np.log10(np.where(counts > 0, counts - self.discount, unseen) / self.train_tokens)
+        return np.where(counts > 0, counts - self.discount, unseen) / self.train_tokens
 
-    def score(self, words: np.ndarray, root: np.ndarray) -> float:
-        """``words``: state numbers of a text's tokens; ``root``: their log-probabilities at the root."""
-        before = np.concatenate(([self.states.get(END, 0)], words[:-1]))
-        arc = self.arcs[before, words]
-        return float(np.where(np.isnan(arc), self.failure[before] + root, arc).sum())
+    def following(self, pairs: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Probability of words after others, by the counts of the pair, of the word before and of the word itself.
 
+        Without the pair this is the failure arc's weight times the root's probability.
+        """
+        return (pairs + ROOT_WEIGHT * self.root(counts)) / (before + ROOT_WEIGHT)
 
-def _word_counts(shards: DataFrame) -> DataFrame:
-    """(shard, word, n): every word of a shard with its count in the training documents there."""
 
-    def count(table: pa.Table) -> pa.Table:
-        counts: Counter = Counter()
-        for train, text in zip(table.column("train").to_pylist(), table.column("text")):
-            found = tokens(text.as_py())
-            if train:
-                counts.update(found)
-            else:
-                counts.update(dict.fromkeys(found, 0))
-        shard = table.column("shard")[0].as_py()
-        return pa.table(
-            {
-                "shard": pa.array(np.full(len(counts), shard, np.int64)),
-                "word": pa.array(list(counts), pa.binary()),
-                "n": pa.array(list(counts.values()), pa.int64()),
-            }
-        )
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
 
-    return shards.groupBy("shard").applyInArrow(count, "shard long, word binary, n long")
-
-
-def _successions(docs: DataFrame, states: dict[bytes, int]) -> DataFrame:
-    """(pair, n): how often one state follows another in the training documents; pair is a * (states + 1) + b."""
-    width = len(states) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width * width, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                found = [END, *tokens(text.as_py())]
-                ids = np.fromiter((states.get(w, 0) for w in found), np.int64, len(found))
-                pairs = ids[:-1] * width + ids[1:]
-                np.add.at(total, pairs[(ids[:-1] > 0) & (ids[1:] > 0)], 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
-
-    counted = docs.where("train").select("text").mapInArrow(count, "pair long, n long")
-    return counted.groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _automaton(docs: DataFrame, totals: DataFrame) -> Backoff:
-    one = totals.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1)),
-        F.count(F.when(F.col("c") == 1, 1)), F.count(F.when(F.col("c") == 2, 1)),
-    ).first()
-    train_tokens, distinct, once, twice = one
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    frequent = totals.where((F.col("c") > 0) & (F.col("c") >= train_tokens * STATE_SHARE)).select("word", "c").collect()
-    states = {bytes(r.word): k for k, r in enumerate(sorted(frequent), 1)}
-    width = len(states) + 1
-    model = Backoff(train_tokens, distinct, discount, states, np.full((width, width), np.nan), np.zeros(width))
-    counts = np.concatenate(([0], [r.c for r in sorted(frequent)]))
-    pairs = _successions(docs, states).where((F.col("n") > 1) & (F.col("n") >= train_tokens * ARC_SHARE)).toPandas()
-    first, second, n = pairs["pair"].to_numpy() // width, pairs["pair"].to_numpy() % width, pairs["n"].to_numpy()
-    root = 10 ** model.root(counts[second])
-    # An arc that chance alone explains would only add noise: the root already predicts the word there.
-    expected = counts[first] * root
-    telling = n > expected + 2 * np.sqrt(expected)
-    first, second, root = first[telling], second[telling], root[telling]
-    likely = (n[telling] - ARC_DISCOUNT) / counts[first]
-    model.arcs[first, second] = np.log10(likely)
-    # What the arcs leave goes to the other words, in the root's proportions.
-    left, root_left = 1 - np.bincount(first, likely, width), 1 - np.bincount(first, root, width)
-    model.failure[:] = np.log10(np.maximum(left, 1e-12) / np.maximum(root_left, 1e-12))
-    return model
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of each text; for all tokens in turn the key of the word, and of the word with the one before it."""
+    number: dict[bytes, int] = {}
+    ids = []
+    for text in texts:
+        found = tokens(text.as_py())
+        ids.append(np.fromiter((number.setdefault(w, len(number)) for w in found), np.int32, len(found)))
+    words = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64)[np.concatenate(ids)]
+    # Every text ends with the end token, which so stands before the first word of the next one.
+    return np.array([len(i) for i in ids]), words, np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15) + words
+
+
+def _corpus_counts(shards: DataFrame, ranges: int) -> DataFrame:
+    """(shard, size, range, n, tokens, distinct, once, twice) for n-grams of ``size`` 1 and 2.
+
+    ``n`` packs the training counts of the shard's distinct n-grams in the range, in the order of their keys. The
+    last four columns describe the words of a range in one of its rows and are 0 in the others.
+    """
+
+    def count(table: pa.Table) -> pa.Table:
+        lengths, *ngrams = _ngrams(table.column("text"))
+        train = np.repeat(table.column("train").to_numpy(), lengths)
+        shard, rows = table.column("shard")[0].as_py(), []
+        for size, keys in enumerate(ngrams, 1):
+            distinct, at = np.unique(keys, return_inverse=True)
+            n = np.bincount(at[train], minlength=len(distinct))
+            part = (distinct >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(distinct)]
+            for a, b in zip(cuts, cuts[1:]):
+                steps = np.diff(distinct[a:b], prepend=np.uint64(0))
+                rows.append((shard, size, int(part[a]), _packed(steps), _packed(n[a:b])))
+        return pa.table(dict(zip(("shard", "size", "range", "keys", "n"), map(list, zip(*rows)))), schema=counted)
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("keys")]
+        n = np.concatenate([_unpacked(x.as_py(), np.int64) for x in table.column("n")])
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, at, n)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        result = table.select(["shard", "size", "range"]).append_column("n", pa.array(map(_packed, np.split(total[at], ends)), pa.binary()))
+        words = total if table.column("size")[0].as_py() == 1 else total[:0]
+        for name, value in (("tokens", words.sum()), ("distinct", (words > 0).sum()), ("once", (words == 1).sum()), ("twice", (words == 2).sum())):
+            result = result.append_column(name, pa.array([int(value), *[0] * (len(table) - 1)], pa.int64()))
+        return result
+
+    counted = pa.schema([("shard", pa.int64()), ("size", pa.int32()), ("range", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
+    sent = shards.groupBy("shard").applyInArrow(count, "shard long, size int, range long, keys binary, n binary")
+    return sent.groupBy("size", "range").applyInArrow(
+        add, "shard long, size int, range long, n binary, tokens long, distinct long, once long, twice long"
+    )
 
 
 def score_documents(docs: DataFrame, train: Column) -> DataFrame:
@@ -139,41 +128,38 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     the text, ``base_score`` that of an add-one word model; ``n_known`` counts tokens seen in training. In both models all unseen words
     are one event. A null or empty text is the end token alone. With no training text every score is 0.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(chars // SHARD_CHARS + 1)))
-    counts = stored(spark, _word_counts(shards))
-    totals = stored(spark, counts.groupBy("word").agg(F.sum("n").alias("c")))
-    model = spark.sparkContext.broadcast(_automaton(docs, totals))
+    n_shards = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS + 1
+    shards = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
+    counts = stored(docs.sparkSession, _corpus_counts(shards, -(-n_shards // SHARDS_A_RANGE)))
+    train_tokens, distinct, once, twice = (x or 0 for x in counts.agg(*map(F.sum, ("tokens", "distinct", "once", "twice"))).first())
+    model = Backoff(train_tokens, distinct, once / (once + 2 * twice) if once and twice else 0.5)
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        automaton = model.value
-        words = known.column("word").to_pylist()
-        number = {w: k for k, w in enumerate(words)}
-        count = known.column("c").to_numpy()
-        base = np.log10((count + 1) / (automaton.train_tokens + automaton.distinct + 1))
-        root = automaton.root(count)
-        state = np.array([automaton.states.get(w, 0) for w in words], np.int64)
-        rows = []
-        for text in table.column("text"):
-            found = tokens(text.as_py())
-            ids = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
-            rows.append((len(ids), int((count[ids] > 0).sum()), float(base[ids].sum()), automaton.score(state[ids], root[ids])))
-        n_tokens, n_known, base_score, model_score = zip(*rows) if rows else ((),) * 4
+        lengths, *ngrams = _ngrams(table.column("text"))
+        known = known.sort_by([("size", "ascending"), ("range", "ascending")])
+        total = np.concatenate([_unpacked(n.as_py(), np.int64) for n in known.column("n")])
+        found = []
+        for keys in ngrams:
+            kinds, at = np.unique(keys, return_inverse=True)
+            found.append(total[: len(kinds)][at])
+            total = total[len(kinds) :]
+        words, pairs = found
+        starts = np.cumsum(lengths) - lengths
+        base = np.log10((words + 1) / (model.train_tokens + model.distinct + 1))
+        likely = np.log10(model.following(pairs, np.roll(words, 1), words))
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
-                "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_known": pa.array(n_known, pa.int64()),
-                "train_tokens": pa.array([automaton.train_tokens] * len(rows), pa.int64()),
-                "base_score": pa.array(base_score, pa.float64()),
-                "score": pa.array(model_score, pa.float64()),
+                "n_tokens": pa.array(lengths, pa.int64()),
+                "n_known": pa.array(np.add.reduceat((words > 0).astype(np.int64), starts)),
+                "train_tokens": pa.array(np.full(len(lengths), model.train_tokens, np.int64)),
+                "base_score": pa.array(np.add.reduceat(base, starts)),
+                "score": pa.array(np.add.reduceat(likely, starts)),
             }
         )
 
-    known = counts.select("shard", "word").join(totals, "word")
-    return shards.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+    return shards.groupBy("shard").cogroup(counts.select("shard", "size", "range", "n").groupBy("shard")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

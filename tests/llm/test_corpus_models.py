@@ -88,17 +88,39 @@ def test_language_model(spark):
     assert language_model.score_documents(spark.createDataFrame([], DOCS), F.lit(True)).count() == 0
 
 
-def test_backoff_probabilities_add_up_to_one(spark):
-    docs = spark.createDataFrame([(i, prose(i)) for i in range(60)], DOCS).withColumn("train", F.lit(True))
-    totals = Counter(w for i in range(60) for w in language_model.tokens(prose(i)))
-    model = language_model._automaton(docs, spark.createDataFrame([(bytearray(w), c) for w, c in totals.items()], "word binary, c long"))
+def test_backoff_probabilities_add_up_to_one():
+    texts = [language_model.tokens(prose(i)) for i in range(60)]
+    totals = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([language_model.END, *t], t))
+    seen = Counter(totals.values())
+    model = language_model.Backoff(sum(totals.values()), len(totals), seen[1] / (seen[1] + 2 * seen[2]) if seen[1] and seen[2] else 0.5)
     counts = np.array([*totals.values(), 0])
-    state = np.array([*(model.states.get(w, 0) for w in totals), 0])
-    root = model.root(counts)
-    assert (10**root).sum() == pytest.approx(1)
-    for before in range(1, len(model.states) + 1):
-        arc = model.arcs[before, state]
-        assert (10 ** np.where(np.isnan(arc), model.failure[before] + root, arc)).sum() == pytest.approx(1, abs=1e-6)
+    assert model.root(counts).sum() == pytest.approx(1)
+    for before, n in totals.items():
+        after = np.array([*(pairs[before, w] for w in totals), 0])
+        assert model.following(after, np.full(len(counts), n), counts).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("shard_chars", [12_000_000, 5_000])
+def test_every_word_pair_counts(spark, monkeypatch, shard_chars):
+    """Rare words and pairs as well, wherever their documents are, against counts made in one place."""
+    monkeypatch.setattr(language_model, "SHARD_CHARS", shard_chars)
+    texts = [natural(i) + " rare couple" * (i % 40 == 1) for i in range(200)] + [None, ""]
+    found = [language_model.tokens(t) for t in texts]
+    learned = [t for i, t in enumerate(found) if i % 3]
+    words = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip([language_model.END, *t], t))
+    seen = Counter(words.values())
+    total, discount, weight = sum(words.values()), seen[1] / (seen[1] + 2 * seen[2]), language_model.ROOT_WEIGHT
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    rows = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(found):
+        want = 0.0
+        for before, word in zip([language_model.END, *text], text):
+            root = (words[word] - discount if words[word] else discount * len(words)) / total
+            want += math.log10((pairs[before, word] + weight * root) / (words[before] + weight))
+        assert rows[i].score == pytest.approx(want) and rows[i].n_known == sum(w in words for w in text)
 
 
 def test_toxicity_on_held_out_texts(spark):
