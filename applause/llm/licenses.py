@@ -1,15 +1,14 @@
 """License statements in documents, by an exact set-similarity join with known notices.
 
-A line matches a notice if it contains at least four fifths of the notice's distinct words. The notice words are
-ordered by how many documents use them, rarest first. A matching line must share one of a notice's first few words (prefix
-filter), have enough notice words at all (length filter) and enough left after the shared one (positional filter); only
-those candidates are compared in full. Everything is made of DataFrame operations.
+A stretch of text, at most twice as long as a notice and over any line breaks, matches it if it contains at least four fifths
+of the notice's distinct words. The notice words are ordered by how many documents use them, rarest first. A match must
+hold one of a notice's first few words (prefix filter), so only the text around those is looked at; it must have enough
+notice words at all (length filter) and enough of those that are no rarer than the one found (positional filter). Only
+what is left is compared in full. Everything is made of DataFrame operations.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +43,9 @@ def words(text: Column) -> Column:
 
 
 def _notices(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """(notice, label, parts, need): distinct words and how many of them a line must hold."""
+    """(notice, label, length, parts, need): number of words, distinct words and how many of those a match must hold."""
     rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, label string, wording string")
-    parts = rows.select("notice", "label", F.array_distinct(words(F.col("wording"))).alias("parts"))
+    parts = rows.select("notice", "label", F.size(words(F.col("wording"))).alias("length"), F.array_distinct(words(F.col("wording"))).alias("parts"))
     return parts.withColumn("need", F.ceil(F.size("parts") * F.lit(CONTAINMENT) - 1e-9).cast("int"))
 
 
@@ -63,30 +62,29 @@ def _phrase_starts(found: Column) -> Column:
     return F.filter(F.transform(found, start), lambda p: p.isNotNull())
 
 
-def similar_lines(lines: DataFrame, notices: DataFrame, order: DataFrame) -> DataFrame:
-    """(doc_id, line, label, shared, containment) for all pairs of a line and a notice that reach the threshold.
+def similar_stretches(blocks: DataFrame, prefix: DataFrame) -> DataFrame:
+    """(row, label, shared, containment, covered) for the notices that reach the threshold around a telling word.
 
-    ``lines``: (doc_id, line, parts) with the distinct notice words of each line; ``order``: (word, rank), rarest first.
+    ``blocks``: (row, at, start, near) with the word number of a telling word and the words around it, from number ``start``;
+    ``prefix``: (word, rest, label, length, parts, need) with the notices' telling words and the parts that are no rarer.
+    ``covered`` lists the numbers of the words that the best stretch shares with the notice: most words, then in the notice's
+    order, then the shortest.
     """
+    here = F.col("at") - F.col("start")
+    pairs = blocks.withColumn("word", F.get("near", here)).join(F.broadcast(prefix), "word")
+    pairs = pairs.where(F.size(F.array_intersect("near", "rest")) >= F.col("need"))
 
-    def ranked(df: DataFrame, *key: str) -> DataFrame:
-        """Words as ranks in rising order, exploded with their positions."""
-        ranks = df.select(*key, F.explode("parts").alias("word")).join(order, "word")
-        return ranks.groupBy(*key).agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-
-    known = ranked(notices, "notice", "label", "need").withColumn("size", F.size("ranks"))
-    prefix = known.select("*", F.posexplode("ranks").alias("at", "rank")).where("at <= size - need")
-    least = notices.agg(F.min("need")).first()[0]
-    blocks = ranked(lines, "doc_id", "line").withColumnRenamed("ranks", "line_ranks").where(F.size("line_ranks") >= least)
-    probes = blocks.select("*", F.posexplode("line_ranks").alias("line_at", "rank")).where(F.col("line_at") <= F.size("line_ranks") - least)
-    left = F.least(F.col("size") - F.col("at"), F.size("line_ranks") - F.col("line_at"))
-    pairs = probes.join(prefix, "rank").where((F.size("line_ranks") >= F.col("need")) & (left >= F.col("need")))
-    # The first shared word of a pair sees all of the overlap; later ones would only repeat the pair.
-    shared = F.size(F.array_intersect("line_ranks", "ranks"))
-    first = F.element_at(F.array_intersect("ranks", "line_ranks"), 1) == F.col("rank")
-    return pairs.where(first & (shared >= F.col("need"))).select(
-        "doc_id", "line", "label", shared.alias("shared"), (shared / F.col("size")).alias("containment")
-    )
+    def stretch(first: Column) -> Column:
+        """The first place of each notice word from ``first`` on."""
+        window = F.slice("near", first + 1, 2 * F.col("length"))
+        found = F.filter(F.transform("parts", lambda w: F.array_position(window, w).cast("int")), lambda p: p > 0)
+        covered = F.transform(found, lambda p: p + first + F.col("start") - 1)
+        ordered = found == F.array_sort(found)
+        return F.struct(F.size(found).alias("shared"), ordered.alias("ordered"), (-F.array_max(found)).alias("short"), covered.alias("covered"))
+
+    starts = F.filter(F.sequence(F.greatest(here - 2 * F.col("length") + 1, F.lit(0)), here), lambda k: F.array_contains("parts", F.get("near", k)))
+    best = pairs.withColumn("best", F.array_max(F.transform(starts, stretch))).where(F.col("best.shared") >= F.col("need"))
+    return best.select("row", "label", "best.shared", (F.col("best.shared") / F.size("parts")).alias("containment"), "best.covered")
 
 
 def license_statements(spark: SparkSession, docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -96,33 +94,44 @@ def license_statements(spark: SparkSession, docs: DataFrame, notices: list[tuple
     containment of a notice, 1 with any phrase and 0 without either. A null or empty text has no words and no labels.
     """
     known = _notices(spark, notices)
-    vocabulary = sorted({w for r in known.collect() for w in r.parts})
-    least = min(math.ceil(len(r.parts) * CONTAINMENT - 1e-9) for r in known.collect())
+    rows = known.collect()
+    vocabulary = sorted({w for r in rows for w in r.parts})
+    least, reach = min(r.need for r in rows), 2 * max(r.length for r in rows)
     docs = docs.select("doc_id", "text")
     listed = F.array(*[F.lit(w) for w in vocabulary])
     used = docs.select(F.explode(F.array_intersect(words(F.col("text")), listed)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     counts = {r.word: r.n for r in used.collect()}
-    ranks = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    order = spark.createDataFrame(list(zip(ranks, range(len(ranks)))), "word string, rank int")
-    rank = {w: i for i, w in enumerate(ranks)}
-    telling = sorted({w for r in known.collect() for w in sorted(r.parts, key=rank.get)[: len(r.parts) - r.need + 1]})
-
-    # One pass reads the texts: it leaves the phrases and, of each line with a telling word, the notice words.
-    telling_pattern = "(?i)(?<![0-9a-z\\x80-\\x{10FFFF}])(?:" + "|".join(telling) + ")(?![0-9a-z\\x80-\\x{10FFFF}])"
-    candidates = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(telling_pattern))
-    parts = F.transform(candidates, lambda line: F.array_intersect(words(line), listed))
-    read = docs.select("doc_id", words(F.col("text")).alias("_words"), F.filter(parts, lambda p: F.size(p) >= least).alias("lines"))
-    phrases = F.when(F.array_contains("_words", "license"), _phrase_starts(F.col("_words")))
-    read = stored(spark, read.select("doc_id", F.size("_words").cast("long").alias("n_words"), phrases.alias("phrases"), "lines"))
-
-    lines = read.select("doc_id", F.posexplode("lines").alias("line", "parts"))
-    # Notices share much of their wording; a line is labelled by the one that it shares most words with.
-    closest = similar_lines(lines, known, order).groupBy("doc_id", "line").agg(F.max(F.struct("shared", "containment", "label")).alias("best"))
-    matched = closest.groupBy("doc_id").agg(F.collect_set("best.label").alias("found"), F.max("best.containment").alias("containment"))
+    telling = []
+    for r in rows:
+        ordered = sorted(r.parts, key=lambda w: (counts.get(w, 0), w))
+        telling += [(ordered[k], ordered[k:], r.label, r.length, r.parts, r.need) for k in range(len(ordered) - r.need + 1)]
+    prefix = spark.createDataFrame(telling, "word string, rest array<string>, label string, length int, parts array<string>, need int")
+    telling_words = sorted({t[0] for t in telling})
+
+    # One pass reads the texts: it leaves the phrases and the words around each telling word.
+    found = F.col("_words")
+    places = F.filter(F.transform(found, lambda w, k: F.when(w.isin(telling_words), k)), lambda k: k.isNotNull())
+
+    def block(at: Column) -> Column:
+        start = F.greatest(at - reach + 1, F.lit(0))
+        return F.struct(at.alias("at"), start.alias("start"), F.slice(found, start + 1, at - start + reach).alias("near"))
+
+    blocks = F.filter(F.transform(places, block), lambda b: F.size(F.array_intersect(b["near"], listed)) >= least)
+    phrases = F.when(F.array_contains("_words", "license"), _phrase_starts(found))
+    read = docs.select("doc_id", words(F.col("text")).alias("_words")).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.size("_words").cast("long").alias("n_words"), phrases.alias("phrases"),
+        F.when(F.arrays_overlap("_words", F.array(*[F.lit(w) for w in telling_words])), blocks).alias("blocks"),
+    )
+    read = stored(spark, read)
+
+    similar = similar_stretches(read.select("row", F.explode("blocks").alias("b")).select("row", "b.*"), prefix)
+    # Notices share much of their wording: each word counts for the closest one, and a notice left without words is none.
+    closest = similar.select("*", F.explode("covered").alias("at")).groupBy("row", "at").agg(F.max(F.struct("shared", "containment", "label")).alias("best"))
+    matched = closest.groupBy("row").agg(F.collect_set("best.label").alias("found"), F.max("best.containment").alias("containment"))
     none = F.array().cast("array<string>")
     base = F.coalesce(F.transform("phrases", lambda p: p["label"]), none)
     n_base = F.coalesce(F.size("phrases"), F.lit(0))
-    return read.join(matched, "doc_id", "left").select(
+    return read.join(matched, "row", "left").select(
         "doc_id",
         "n_words",
         F.greatest(n_base, F.lit(0)).cast("long").alias("n_base"),

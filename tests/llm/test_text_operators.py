@@ -113,6 +113,16 @@ def test_license_statements(spark, docs):
     assert {k: r.labels for k, r in by_id(licenses.license_statements(spark, near)).items()} == {1: "agpl", 2: "cc-by-nc", 3: ""}
 
 
+def test_license_notices_across_and_within_lines(spark):
+    wanted = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": "mpl",
+        "all " + "word " * 9 + "rights " + "word " * 9 + "reserved": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert [r.labels for _, r in sorted(by_id(licenses.license_statements(spark, rows)).items())] == list(wanted.values())
+
+
 def test_quality_measures(docs):
     space = re.compile(r"[^\x20\x09-\x0D]+")
     for r in quality_rules.with_measures(docs.select("doc_id", "text")).collect():
