@@ -117,6 +117,9 @@ def test_license_notices_across_and_within_lines(spark):
     wanted = {
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
         "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": "mpl",
+        "All rights reserved. Licensed under CC BY 4.0": "all-rights-reserved,cc-by",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0": "cc-by-nc,cc-by-sa",
+        "word " * 99 + "all rights reserved " + "word " * 99 + "GNU Lesser General Public " + "word " * 99 + "under CC BY 4.0 licensed": "all-rights-reserved,cc-by,lgpl",
         "all " + "word " * 9 + "rights " + "word " * 9 + "reserved": "",
     }
     rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
