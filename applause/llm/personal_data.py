@@ -18,6 +18,28 @@ from applause.sources.tables import read_table
 CONTEXT_CHARS = 40
 ACCEPTED = 0.6
 FOUND = "array<struct<start:bigint,end:bigint,match:string>>"
+#: Characters of an international bank account number, and the countries where it has so many.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Ends at the country's length, so that words and accounts that follow stay out; other countries take what is there."""
+
+    def account(country: str, groups: str, rest: str) -> str:
+        return rf"{country}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){groups}{rest}"
+
+    known = [
+        account(f"(?:{countries.replace(' ', '|')})", f"{{{n // 4 - 1}}}", rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+        for n, countries in ACCOUNT_LENGTHS.items()
+    ]
+    listed = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    other = account(f"(?!{listed})[A-Z]{{2}}", "{2,7}", r"(?:\x20?[A-Z0-9]{1,3})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
 
 
 def _digits(match: Column) -> Column:
@@ -66,7 +88,7 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "0", _valid_ip),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "0", _valid_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(9, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "0", _valid_account, base=False),
+    Kind("iban", _account_pattern(), "0", _valid_account, base=False),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])", "0", None, 0.4, r"(?i)token|secret|passw|api.?key|credential", False),
     Kind("local_phone", r"(?<![0-9+(])(?<!\+[0-9]{1,3}[\x20.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "0", None, 0.3, r"(?i)phone|\btel\b|\bcall\b|mobile|\bfax\b", False),
 )

@@ -161,3 +161,12 @@ def test_personal_data(spark):
     assert spans[6:] == [[], [], [("email", "a@b.co")], [], []]
     clean = by_id(personal_data.redacted(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert clean[0].text == "mail [removed], [removed] and 300.1.1.1" and clean[6].text is None
+
+
+def test_accounts_end_at_their_length(spark):
+    # Published example numbers, in sentences made up for the test.
+    spanish, belgian, german = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"
+    texts = {f"{spanish} BIC CAIXESBB": [spanish], f"paid to {belgian} 2024 EUR": [belgian], f"{spanish} {german} {belgian}": [spanish, german, belgian]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(personal_data.with_personal_data(docs))
+    assert [[t[s.start : s.end] for s in found[k].personal if s.kind == "iban"] for k, t in enumerate(texts)] == list(texts.values())
