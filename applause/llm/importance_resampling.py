@@ -70,15 +70,15 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + smooth * shared) / (target.sum() + smooth)) - np.log((raw + smooth * shared) / (raw.sum() + smooth))
 
 
-def resample(docs: DataFrame, labels: DataFrame, target_docs: int = TARGET_DOCS, sharpness: float = SHARPNESS, seed: int = 7) -> DataFrame:
-    """(doc_id, log_weight, selected) for every document.
+def resample(docs: DataFrame, labels: DataFrame, target_docs: int = TARGET_DOCS, sharpness: float = SHARPNESS, seed: int = 7, key: str = "doc_id") -> DataFrame:
+    """(doc_id, log_weight, selected) for every document; ``key`` names another column to return in place of ``doc_id``.
 
     ``labels`` (doc_id, quality) name good (1) and bad (0) documents; without any good one all documents stay. A text without features has
     the weight of average text. The noise is a function of ``seed`` and ``doc_id``, so a repeated run selects the same documents;
     documents whose values tie at the cut are all selected.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.col(key).alias("_id"))
     good, rated = labels.agg(F.count(F.when(F.col("quality") == 1, 1)), F.count("quality")).first()
     target = _bucket_counts(labelled_sample(docs, labels, "quality", 1, target_docs))
     ratios = spark.sparkContext.broadcast(log_ratios(target, _bucket_counts(docs)))
@@ -90,10 +90,10 @@ def resample(docs: DataFrame, labels: DataFrame, target_docs: int = TARGET_DOCS,
 
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = F.col("log_weight") - F.log(-F.log(uniform))
-    weighed = stored(spark, docs.select("doc_id", (sharpness * weigh("text")).alias("log_weight")).withColumn("_key", noisy))
+    weighed = stored(spark, docs.select("doc_id", "_id", (sharpness * weigh("text")).alias("log_weight")).withColumn("_key", noisy))
     rows = weighed.count()
     k = rows if not good else math.ceil(rows * min(1.0, good / rated + 2 * math.sqrt(good * (rated - good) / rated**3)))
-    return weighed.select("doc_id", "log_weight", (F.col("_key") >= largest_cut(weighed, "_key", k)).alias("selected"))
+    return weighed.select(F.col("_id").alias(key), "log_weight", (F.col("_key") >= largest_cut(weighed, "_key", k)).alias("selected"))
 
 
 def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,16 +24,25 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return changed.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns if c != "hits"])
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays; ids may be null or repeated."""
+    return stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws for their likeness to good text."""
-    judged = importance_resampling.resample(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(judged.where("selected").select("doc_id"), "doc_id", "left_semi")
+    rows = _numbered(spark, docs)
+    judged = importance_resampling.resample(rows, read_table(spark, sf_dir, "labels"), key="_row")
+    return rows.join(judged.where("selected").select("_row"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(spark, docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has an id."""
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicates(spark, rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

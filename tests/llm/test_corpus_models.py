@@ -159,3 +159,12 @@ def test_pipeline_stages(spark, data_root):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_selection_and_deduplication_of_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None, prose(1, 300)), (None, prose(2, 300)), (5, prose(3, 300)), (5, prose(3, 300)), (5, prose(4, 300)), (None, prose(3, 300))]
+    docs = spark.createDataFrame(rows, DOCS)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.select_quality(spark, docs, str(tmp_path)).count() == len(rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[2], rows[4]], key=str)
