@@ -7,12 +7,13 @@ the variant type where the job must tell JSON types apart (``0`` from ``"0"``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON text of a numeric zero as the variant type renders it: 0, -0, 0.0, 0E+5 ...
-_VALUE_END = "<end of value>"
-_ZERO_NUMBER = r"^-?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+# Compact JSON text of null, false, the empty string and numeric zeros: 0, -0, 0.0, 0E+5 ...
+_FALSY = r'^(null|false|""|-?0+(\.0+)?([eE][+-]?[0-9]+)?)\z'
 
 
 def decoded_text(value: Column | str) -> Column:
@@ -20,15 +21,24 @@ def decoded_text(value: Column | str) -> Column:
     return F.make_valid_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is costly to compute: as a function's argument it is computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]
+
+
 def json_value(text: Column) -> Column:
     """The text parsed as a variant; null when it is not exactly one complete JSON value.
 
-    The parser stops after the first value. Wrapped in an array before a marker, a text with anything after its value
-    leaves the marker out of place or the array broken. Of repeated keys the last counts (see ``use_utc``).
+    The parser stops after the first value. Wrapped in an array before a checksum of itself, a text with anything after
+    its value leaves the checksum out of place or the array broken. Of repeated keys the last counts (see ``use_utc``).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_VALUE_END}"]')))
-    alone = (F.try_variant_get(wrapped, "$[1]", "string") == _VALUE_END) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    checksum = F.hex(F.xxhash64(text))
+
+    def checked(wrapped: Column) -> Column:
+        alone = (F.try_variant_get(wrapped, "$[1]", "string") == checksum) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    return computed_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))), checked)
 
 
 def is_json_array(v: Column) -> Column:
@@ -50,11 +60,7 @@ def is_truthy(field_text: Column) -> Column:
     Falsy: absent, null, false, any numeric zero and the empty string. Everything
     else is truthy, including "0", -1, [] and {}.
     """
-    return (
-        field_text.isNotNull()
-        & ~field_text.isin("null", "false", '""')
-        & ~field_text.rlike(_ZERO_NUMBER)
-    )
+    return ~F.coalesce(field_text, F.lit("null")).rlike(_FALSY)
 
 
 def has_scalar_element(v: Column) -> Column:

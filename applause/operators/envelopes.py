@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from applause.functions.eventtime import wire_time
 from applause.functions.jsontext import (
+    computed_once,
     decoded_text,
     has_scalar_element,
     is_json_array,
@@ -33,7 +34,8 @@ from applause.functions.jsontext import (
 )
 from applause.schemas import ENVELOPE
 
-EVENT_COLUMNS = ("user_id", "emoji_type", "ts_text", "event_time")
+#: Standard JSON only.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_envelope(value: Column | str = "msg_value") -> Column:
@@ -44,17 +46,25 @@ def parsed_envelope(value: Column | str = "msg_value") -> Column:
 def events_of(text: Column) -> Column:
     """JSON text of an array of events or of one event as an array; null unless it is one complete value.
 
-    The typed parser stops after the first value and accepts single quotes and NaN. Inside an object, a second field is
-    read only if nothing but the value stands before it.
+    The typed parser stops after the first value, so the text is read as the first of two arrays. The second holds a
+    checksum of the text: whatever follows the value breaks the whole, adds an array or moves the checksum.
     """
+    alone = text.rlike(r"^\s*\{")
+    checksum = F.hex(F.xxhash64(text))
+    wrapped = F.concat(
+        F.when(alone, F.lit("[[")).otherwise(F.lit("[")),
+        text,
+        F.when(alone, F.lit("]")).otherwise(F.lit("")),
+        F.lit(',[{"timestamp":"'),
+        checksum,
+        F.lit('"}]]'),
+    )
 
-    def read(kind: DataType) -> Column:
-        fields = StructType([StructField("value", kind), StructField("end", BooleanType())])
-        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-        return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), fields, strict)
+    def checked(read: Column) -> Column:
+        complete = (F.size(read) == 2) & (read[1][0]["timestamp"] == checksum) & (~alone | (F.size(read[0]) == 1))
+        return F.when(complete, read[0])
 
-    one, many = read(ENVELOPE.elementType), read(ENVELOPE)
-    return F.when(text.rlike(r"^\s*\{"), F.when(one["end"], F.array(one["value"]))).otherwise(F.when(many["end"], many["value"]))
+    return computed_once(F.from_json(wrapped, ArrayType(ENVELOPE), STRICT), checked)
 
 
 def unpack(records: DataFrame, keep: tuple[str, ...] = ("partition_no", "msg_offset")) -> DataFrame:
@@ -81,11 +91,17 @@ def timed(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_time").isNotNull())
 
 
+def n_events(value: Column | str = "msg_value") -> Column:
+    """How many events a record yields."""
+    return F.greatest(F.coalesce(F.size(parsed_envelope(value)), F.lit(0)), F.lit(0))
+
+
 def with_event_count(records: DataFrame) -> DataFrame:
-    """Add ``n_events``: the number of events the record yields (0 when none)."""
-    return records.withColumn(
-        "n_events", F.coalesce(F.size(parsed_envelope("msg_value")), F.lit(0)).cast("int")
-    ).withColumn("n_events", F.greatest(F.col("n_events"), F.lit(0)))
+    """Add ``n_events``: the number of events the record yields (0 when none).
+
+    It is the only element of an exploded array, since a filter on a plain column would parse the message again.
+    """
+    return records.select("*", F.explode(F.array(n_events())).alias("n_events"))
 
 
 def value_kind(value: Column | str = "msg_value") -> Column:
@@ -107,10 +123,13 @@ def reject_reason(value: Column | str = "msg_value") -> Column:
     records that yield no events.
     """
     col = F.col(value) if isinstance(value, str) else value
-    v = json_value(decoded_text(col))
+    return F.when(col.isNull(), F.lit("null_value")).otherwise(computed_once(json_value(decoded_text(col)), _fault))
+
+
+def _fault(v: Column) -> Column:
+    """What keeps a parsed value from giving events."""
     return (
-        F.when(col.isNull(), F.lit("null_value"))
-        .when(v.isNull(), F.lit("not_json"))
+        F.when(v.isNull(), F.lit("not_json"))
         .when(~(is_json_array(v) | is_json_object(v)), F.lit("not_envelope"))
         .when(has_scalar_element(v), F.lit("bad_element"))
         .when(F.size(F.try_variant_get(v, "$", "array<variant>")) == 0, F.lit("empty"))
@@ -124,8 +143,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     The cheap typed parse finds the records first; only those few are parsed a
     second time to name the reason.
     """
-    parsed = parsed_envelope("msg_value")
-    no_events = records.where(parsed.isNull() | (F.size(parsed) == 0))
+    no_events = records.where(n_events() == 0)
     return no_events.select(
         "partition_no",
         "msg_offset",

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from applause.operators.envelopes import timed, unpack
 from applause.session import use_utc
-from applause.sources.topics import raw_records
+from applause.sources.topics import raw_rows
+
+
+EVENT_FIELDS = ("user_id", "emoji_type", "ts_text", "event_time")
+
 
+def events(spark: SparkSession, base_dir: str, *record_columns: str, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Events of the raw topic, each record read once, with ``record_columns`` carried along.
 
-def events(spark: SparkSession, base_dir: str, *record_columns: str) -> DataFrame:
-    """Events of the raw topic, each record read once, with ``record_columns`` carried along."""
+    Copies of a record are dropped as events, of which only the key and the ``fields`` that a job needs are shuffled.
+    """
     use_utc(spark)
-    records = raw_records(spark, base_dir, "msg_value", *record_columns)
-    keep = ("partition_no", "msg_offset") + tuple(c for c in record_columns)
-    return unpack(records, keep=keep)
+    rows = raw_rows(spark, base_dir, "msg_value", *record_columns)
+    unpacked = unpack(rows, keep=("partition_no", "msg_offset", *record_columns))
+    return unpacked.select("partition_no", "msg_offset", *record_columns, "position", *fields).distinct()
 
 
-def timed_events(spark: SparkSession, base_dir: str, *record_columns: str) -> DataFrame:
+def timed_events(spark: SparkSession, base_dir: str, *record_columns: str, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Events with a parsed event time."""
-    return timed(events(spark, base_dir, *record_columns))
+    return timed(events(spark, base_dir, *record_columns, fields=fields))

@@ -12,7 +12,7 @@ from applause.plans.common import events
 from applause.plans.requests import requests, verdicts
 from applause.schemas import EVENT
 from applause.session import fresh_dir, use_utc
-from applause.sources.topics import raw_records
+from applause.sources.topics import raw_records, raw_rows
 
 OFFSETS_PER_RANGE = 1_000_000
 
@@ -101,5 +101,5 @@ def lost_reaction_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """The backfill table of recovered events."""
     use_utc(spark)
     path = fresh_dir(spark, "backfill")
-    write_backfill(recovered_events(raw_records(spark, base_dir, "msg_value")), path)
+    write_backfill(recovered_events(raw_rows(spark, base_dir, "msg_value")).distinct(), path)
     return spark.read.parquet(path)

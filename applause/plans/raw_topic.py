@@ -11,7 +11,7 @@ from applause.operators.envelopes import rejected_records, timed, value_kind, wi
 from applause.plans.common import events, timed_events
 from applause.schemas import EVENT_ROW, KNOWN_TYPES, RAW_RECORD
 from applause.session import fresh_dir, use_utc
-from applause.sources.topics import raw_records
+from applause.sources.topics import raw_records, raw_rows
 
 
 def unpack_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def write_events_table(events_df: DataFrame, path: str, batch_id: int = 0) -> No
 def envelope_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that yield no events, with the reason and the value size."""
     use_utc(spark)
-    return rejected_records(raw_records(spark, base_dir, "msg_value"))
+    return rejected_records(raw_rows(spark, base_dir, "msg_value")).distinct()
 
 
 def raw_record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def write_compacted(records: DataFrame, path: str) -> None:
 def direct_producer_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per partition: records holding a JSON array (ingest envelopes), an object (direct producers), or other."""
     use_utc(spark)
-    kinds = raw_records(spark, base_dir, "msg_value").select("partition_no", value_kind("msg_value").alias("k"))
+    kinds = raw_rows(spark, base_dir, "msg_value").select("partition_no", "msg_offset", value_kind("msg_value").alias("k")).distinct()
     return kinds.groupBy("partition_no").agg(
         F.count(F.when(F.col("k") == "array", 1)).alias("n_arrays"),
         F.count(F.when(F.col("k") == "object", 1)).alias("n_objects"),
@@ -70,7 +70,7 @@ def direct_producer_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def partition_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records, events and record share per topic partition."""
     use_utc(spark)
-    sized = with_event_count(raw_records(spark, base_dir, "msg_value"))
+    sized = with_event_count(raw_rows(spark, base_dir, "msg_value")).drop("msg_value").distinct()
     per = sized.groupBy("partition_no").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("n_events").cast("bigint").alias("n_events")
     )
@@ -81,7 +81,7 @@ def partition_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def envelope_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many records hold exactly n events, for every n of at least 1."""
     use_utc(spark)
-    sized = with_event_count(raw_records(spark, base_dir, "msg_value"))
+    sized = with_event_count(raw_rows(spark, base_dir, "msg_value")).drop("msg_value").distinct()
     return (
         sized.where(F.col("n_events") >= 1)
         .groupBy("n_events")
@@ -183,26 +183,25 @@ def unknown_emoji_types(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _participating(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct records yielding at least one event, with a digest of the value.
+def _values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record with its number of events and a digest of its value.
 
     Copies are matched on a SHA-256 digest plus the byte length, so the
     shuffles carry 40 bytes per record instead of the whole envelope.
     """
     use_utc(spark)
-    sized = with_event_count(raw_records(spark, base_dir, "msg_value"))
-    return sized.where(F.col("n_events") >= 1).select(
+    return with_event_count(raw_rows(spark, base_dir, "msg_value")).select(
         "partition_no",
         "msg_offset",
         "n_events",
         F.sha2(F.col("msg_value"), 256).alias("digest"),
         F.octet_length("msg_value").alias("value_bytes"),
-    )
+    ).distinct()
 
 
 def dedup_resent_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (partition, distinct value): the lowest offset holding it and how many records do."""
-    part = _participating(spark, base_dir)
+    part = _values(spark, base_dir).where(F.col("n_events") >= 1)
     return part.groupBy("partition_no", "digest", "value_bytes").agg(
         F.min("msg_offset").alias("msg_offset"), F.count(F.lit(1)).cast("int").alias("n_copies")
     ).select("partition_no", "msg_offset", "n_copies")
@@ -214,11 +213,12 @@ def duplicate_envelope_report(spark: SparkSession, base_dir: str) -> DataFrame:
     The first offset per value comes from an aggregate; joining it back is a
     shuffle join on (partition, digest), where AQE splits any hot copy group.
     """
-    part = _participating(spark, base_dir)
-    firsts = part.groupBy("partition_no", "digest", "value_bytes").agg(
-        F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("n_copies")
-    ).where(F.col("n_copies") > 1)
-    joined = part.join(firsts, ["partition_no", "digest", "value_bytes"], "inner")
+    values = _values(spark, base_dir)
+    # Both sides read the same columns, so the messages are parsed once for the two of them.
+    firsts = values.groupBy("partition_no", "digest", "value_bytes").agg(
+        F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("n_copies"), F.max("n_events").alias("most")
+    ).where((F.col("n_copies") > 1) & (F.col("most") >= 1))
+    joined = values.join(firsts, ["partition_no", "digest", "value_bytes"], "inner")
     return joined.where(F.col("msg_offset") > F.col("first_offset")).select(
         "partition_no", "msg_offset", "first_offset", "n_events"
     )

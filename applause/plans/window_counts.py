@@ -17,24 +17,25 @@ from applause.operators.windows import keep_popular, result_rows, window_counts
 from applause.plans.common import events, timed_events
 from applause.schemas import RAW_FIELDS
 from applause.session import use_utc
-from applause.sources.topics import raw_records
+from applause.sources.topics import raw_rows
 
 BURST_US = 5_000_000
+TYPE_AND_TIME = ("emoji_type", "event_time")
 
 
 def sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All (window, type) counts, 10 s windows sliding 5 s, no threshold."""
-    return result_rows(window_counts(timed_events(spark, base_dir)))
+    return result_rows(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME)))
 
 
 def popular_reactions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The counting service's result recomputed in batch: counts above 1."""
-    return result_rows(keep_popular(window_counts(timed_events(spark, base_dir))))
+    return result_rows(keep_popular(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME))))
 
 
 def hourly_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts above 1 in 1 h windows sliding 30 min, for match-level trends."""
-    counts = window_counts(timed_events(spark, base_dir), size="1 hour", slide="30 minutes")
+    counts = window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME), size="1 hour", slide="30 minutes")
     return result_rows(keep_popular(counts))
 
 
@@ -46,7 +47,7 @@ def snapshot_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tumbling_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reactions per type per calendar minute (UTC)."""
-    ev = timed_events(spark, base_dir)
+    ev = timed_events(spark, base_dir, fields=TYPE_AND_TIME)
     return ev.groupBy(F.date_trunc("minute", "event_time").alias("minute_start"), "emoji_type").agg(
         F.count(F.lit(1)).alias("n_events")
     )
@@ -80,7 +81,7 @@ def running_type_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_reactors_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users per (window, type)."""
-    ev = timed_events(spark, base_dir)
+    ev = timed_events(spark, base_dir, fields=("user_id", *TYPE_AND_TIME))
     agg = ev.groupBy(F.window("event_time", "10 seconds", "5 seconds").alias("window"), "emoji_type").agg(
         F.count(F.lit(1)).alias("n_events"), F.countDistinct("user_id").alias("n_users")
     )
@@ -100,7 +101,7 @@ def approx_distinct_reactors_per_window(spark: SparkSession, base_dir: str) -> D
     list mode for small counts; sketches merge map-side, so no per-group user
     set is ever shuffled.
     """
-    ev = timed_events(spark, base_dir)
+    ev = timed_events(spark, base_dir, fields=("user_id", *TYPE_AND_TIME))
     agg = ev.groupBy(F.window("event_time", "10 seconds", "5 seconds").alias("window"), "emoji_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 12)).alias("n_users_est"),
@@ -116,7 +117,7 @@ def approx_distinct_reactors_per_window(spark: SparkSession, base_dir: str) -> D
 
 def top3_emoji_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most used non-null types in each window (ties by type, code point order)."""
-    counts = result_rows(window_counts(timed_events(spark, base_dir))).where(
+    counts = result_rows(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME))).where(
         F.col("emoji_type").isNotNull()
     )
     rank = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("emoji_type").asc())
@@ -143,21 +144,24 @@ def validated_popular_reactions(spark: SparkSession, base_dir: str) -> DataFrame
     fields, which keep JSON types so that ``0`` and ``"0"`` can be told apart.
     """
     use_utc(spark)
-    records = raw_records(spark, base_dir, "msg_value")
+    rows = raw_rows(spark, base_dir, "msg_value")
     text = decoded_text("msg_value")
     pairs = F.arrays_zip(
         events_of(text).alias("event"), F.from_json(text, RAW_FIELDS).alias("raw")
     )
-    exploded = records.select(F.explode(pairs).alias("p"))
+    exploded = rows.select("partition_no", "msg_offset", F.posexplode(pairs).alias("position", "p"))
     ok = (
         is_truthy(F.to_json(F.col("p.raw.user_id")))
         & is_truthy(F.to_json(F.col("p.raw.emoji_type")))
         & is_truthy(F.to_json(F.col("p.raw.timestamp")))
     )
     ev = exploded.where(ok).select(
+        "partition_no",
+        "msg_offset",
+        "position",
         F.col("p.event.emoji_type").alias("emoji_type"),
         wire_time(F.col("p.event.timestamp")).alias("event_time"),
-    )
+    ).distinct()
     return result_rows(keep_popular(window_counts(timed(ev))))
 
 
@@ -172,7 +176,7 @@ def flood_user_windows(ev: DataFrame, above: int = 20) -> DataFrame:
 
 def flood_users_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users sending more than 20 reactions within one 10 s window."""
-    flood = flood_user_windows(timed_events(spark, base_dir))
+    flood = flood_user_windows(timed_events(spark, base_dir, fields=("user_id", *TYPE_AND_TIME)))
     return flood.select("user_id", bound_text(F.col("window.start")).alias("window_start"), "n_events")
 
 
@@ -182,7 +186,7 @@ def bot_filtered_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     The anti join is planned by AQE from runtime sizes: broadcast when the
     flood list is small, a skew-split shuffle join otherwise.
     """
-    ev = timed_events(spark, base_dir).select("user_id", "emoji_type", "event_time")
+    ev = timed_events(spark, base_dir, fields=("user_id", *TYPE_AND_TIME)).select("user_id", "emoji_type", "event_time")
     flooders = flood_user_windows(ev).select("user_id").distinct()
     kept = ev.join(flooders, on="user_id", how="left_anti")
     return result_rows(keep_popular(window_counts(kept)))
@@ -207,7 +211,7 @@ def bursts(per_slot: DataFrame, min_events: int = 50, factor: float = 3.0, lookb
 
 def reaction_burst_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s slots with at least 50 events and three times the mean of the five minutes before."""
-    ev = timed_events(spark, base_dir)
+    ev = timed_events(spark, base_dir, fields=TYPE_AND_TIME)
     per_slot = ev.groupBy(slot(F.col("event_time"), BURST_US).alias("slot")).agg(F.count(F.lit(1)).alias("n_events"))
     return bursts(per_slot).select(
         slot_start(F.col("slot"), BURST_US).alias("bucket_start"), "n_events", "trailing_mean"

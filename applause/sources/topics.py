@@ -17,30 +17,38 @@ RESULT_TOPIC = "result_messages"
 RECORD_KEY = ("partition_no", "msg_offset")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Keep one copy of each record.
+def topic_rows(spark: SparkSession, base_dir: str, topic: str, *columns: str) -> DataFrame:
+    """Rows of a topic dump with the key columns plus ``columns``; a record may be there more than once.
 
-    Copies of a record are identical rows, so a distinct over the projected
-    columns (which include the record key) keeps exactly one row per key. It is
-    a hash aggregate: copies collapse map-side before the shuffle, so even a
-    record repeated a huge number of times sends at most one row per map task.
+    A job computes the few columns it needs from a row and then drops the copies, which are equal in them too. So no
+    message text is shuffled. Only a dump of fewer files than the session has cores is dealt out by record, as a file may be
+    a single unit of work.
     """
-    return records.distinct()
+    rows = read_table(spark, base_dir, topic, *RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    few_files = len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
+    return rows.repartition(*RECORD_KEY) if few_files else rows
 
 
 def topic_records(spark: SparkSession, base_dir: str, topic: str, *columns: str) -> DataFrame:
-    """Distinct records of a topic dump with the key columns plus ``columns``."""
-    cols = list(RECORD_KEY) + [c for c in columns if c not in RECORD_KEY]
-    return distinct_records(read_table(spark, base_dir, topic, *cols))
+    """Each record of a topic dump once, with whole messages if ``columns`` has them.
+
+    Copies of a record are equal rows, so they collapse before the shuffle, however many there are.
+    """
+    return topic_rows(spark, base_dir, topic, *columns).distinct()
+
+
+def raw_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Rows of the raw reaction topic; records may repeat."""
+    return topic_rows(spark, base_dir, RAW_TOPIC, *columns)
 
 
 def raw_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    """Distinct records of the raw reaction topic."""
+    """Each record of the raw reaction topic once."""
     return topic_records(spark, base_dir, RAW_TOPIC, *columns)
 
 
 def result_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    """Distinct records of the result topic."""
+    """Each record of the result topic once."""
     return topic_records(spark, base_dir, RESULT_TOPIC, *columns)
 
 

@@ -13,7 +13,7 @@ from applause.session import use_utc
 
 # Deliberately corrupted texts, made up for the test.
 EVENT = '{"user_id":1,"emoji_type":"a","timestamp":"2026-03-14T10:00:00.000Z"}'
-BROKEN = [EVENT + " tail", EVENT + EVENT, f"[{EVENT}]]", f"[{EVENT}] x", EVENT.replace('"', "'"), "NaN", "null and void", "123 go", "[] x", ""]
+BROKEN = [EVENT + " tail", EVENT + EVENT, EVENT + ',"x":2', f'[{EVENT}],"x":[1]', f"[{EVENT}]]", f"[{EVENT}] x", EVENT.replace('"', "'"), "NaN", "null and void", "123 go", "[] x", ""]
 
 
 @pytest.fixture(autouse=True)
