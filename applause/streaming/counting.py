@@ -9,9 +9,8 @@ One stream of raw records feeds three queries, as the service runs them:
 * the snapshot: the whole count table, late events included, every 5 s
   (complete mode, its own checkpoint).
 
-Each sink writes a micro-batch to a folder named by its batch id and replaces
-it on retry, so a retried trigger never repeats rows, and a failed write
-fails the trigger.
+Each sink publishes a micro-batch once, in a folder named by its batch id, so a
+retried trigger never repeats rows, and a failed write fails the trigger.
 """
 
 from __future__ import annotations
@@ -27,9 +26,12 @@ from applause.functions.jsontext import decoded_text
 from applause.operators.envelopes import timed, unpack
 from applause.operators.windows import SLIDE, THRESHOLD, WINDOW, keep_popular, result_rows, window_counts
 from applause.plans.results import encode_results
+from applause.streaming.sinks import publish_once
 
 LATENESS = "5 seconds"
 SNAPSHOT_EVERY = "5 seconds"
+RESULT_PARTITIONS = 3
+RESULT_RECORD = "window_start string, emoji_type string, key string, value string, partition_no int, msg_offset bigint"
 
 
 def tap_rows(records: DataFrame) -> DataFrame:
@@ -61,20 +63,27 @@ def counts(
 
 
 def write_batch(folder: str):
-    """A ``foreachBatch`` writer that replaces ``folder/batch_id=N`` with the batch."""
+    """A ``foreachBatch`` writer that publishes the batch as ``folder/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+        publish_once(batch, folder, batch_id)
 
     return write
 
 
 def publish_changelog(folder: str):
-    """Publish each trigger's changed groups as result records (key, JSON value with nulls kept)."""
-    writer = write_batch(folder)
+    """Publish each trigger's changed groups as result records (key, JSON value with nulls kept).
+
+    All updates of a group go to the same partition, where their offsets keep the order of the triggers.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        writer(encode_results(result_rows(batch)), batch_id)
+        records = encode_results(result_rows(batch)).select(
+            "*",
+            F.pmod(F.hash("key"), F.lit(RESULT_PARTITIONS)).alias("partition_no"),
+            (F.lit(batch_id) * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("msg_offset"),
+        )
+        publish_once(records, folder, batch_id)
 
     return publish
 
