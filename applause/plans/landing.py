@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from applause.functions.eventtime import file_time
 from applause.functions.jsontext import has_scalar_element, is_json_array, is_json_object, json_value
 from applause.operators.envelopes import events_of
 from applause.operators.windows import keep_popular, result_rows, window_counts
-from applause.session import use_utc
-from applause.sources.landing import landing_files, strip_bom
+from applause.plans.window_counts import RESULT
+from applause.session import fresh_dir, use_utc
+from applause.sources.landing import strip_bom
 from applause.sources.tables import read_table
+from applause.streaming.replay import replay_in_order
 
 
 def file_events(files: DataFrame) -> DataFrame:
@@ -28,16 +31,14 @@ def file_events(files: DataFrame) -> DataFrame:
     )
 
 
-def count_file_reactions(files: DataFrame) -> DataFrame:
-    """The counting service's windows (10 s sliding 5 s, counts above 1) over landing files."""
-    ev = file_events(files).where(F.col("event_time").isNotNull())
-    return result_rows(keep_popular(window_counts(ev)))
-
-
 def event_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Windowed counts from the uploaded files (re-uploads count again)."""
+    """Windowed counts from the uploaded files (re-uploads count again), picked up as they land in two runs."""
     use_utc(spark)
-    return count_file_reactions(read_table(spark, base_dir, "reaction_files", "file_path", "content"))
+    root = fresh_dir(spark, "landing")
+    uploads = read_table(spark, base_dir, "reaction_files", "file_path", "modified_at", "content")
+    for files in replay_in_order(spark, uploads, "modified_at", root, least_slices=2):
+        start_landing_counts(files, f"{root}/out", available_now=True).awaitTermination()
+    return spark.read.schema(RESULT).parquet(f"{root}/out/counts")
 
 
 def landing_rejects(files: DataFrame) -> DataFrame:
@@ -63,14 +64,13 @@ def file_landing_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_rejects(read_table(spark, base_dir, "reaction_files", "file_path", "size_bytes", "content"))
 
 
-def start_landing_counts(spark: SparkSession, folder: str, out_dir: str, available_now: bool = False):
-    """Count reactions from files as they land; each file is read once, the table is rewritten per trigger.
+def start_landing_counts(files: DataFrame, out_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Count reactions from a stream of files (see ``landing_files``); each file is read once, the table is rewritten per trigger.
 
     The landing stream has no lateness cut (uploads arrive late by nature), so
     the count table is kept whole in complete mode, as the snapshot view is.
     """
-    use_utc(spark)
-    counts = keep_popular(window_counts(file_events(landing_files(spark, folder)).where(F.col("event_time").isNotNull())))
+    counts = keep_popular(window_counts(file_events(files).where(F.col("event_time").isNotNull())))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/counts")

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from applause.functions.eventtime import bound_time, micros
 from applause.functions.jsontext import decoded_text, is_json_object, json_value
-from applause.plans.window_counts import popular_reactions_batch
+from applause.plans.common import arrival_batches
+from applause.plans.window_counts import popular_counts
 from applause.schemas import RESULT_KEYS
-from applause.session import use_utc
-from applause.sources.topics import result_records
+from applause.session import fresh_dir, use_utc
+from applause.sources.folders import publish_once
+from applause.sources.keyed_table import KeyedTable
+from applause.sources.topics import RESULT_TOPIC, result_records
+
+RESULT_LOG = "partition_no int, msg_offset bigint, window_start string, emoji_type string, count bigint"
 
 
 def _field(v: Column, name: str) -> Column:
@@ -105,21 +110,24 @@ def current_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def result_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current count per window and type from the running-total changelog."""
-    return current_counts(_current(spark, base_dir))
+def merge_results(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored log of results with a batch of decoded records; records that it has already change nothing.
 
+    The current table is ``current_counts`` of the log: a greatest value and a number of different records.
+    """
+    return log.unionByName(batch.select(*log.columns)).dropDuplicates(["partition_no", "msg_offset"])
 
-def merge_result_log(store: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge decoded records into a stored log keyed by record; replays change nothing.
 
-    The current table is ``current_counts`` of the log: a max and a count of
-    distinct records, both unchanged by applying the same records again.
+def result_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current count per window and type, from a stored table into which the changelog is merged batch by batch.
+
+    The table is kept by window and type and holds their records, since a record may come again in any later batch.
     """
-    cols = ["partition_no", "msg_offset", "window_start", "emoji_type", "count"]
-    fresh = batch.select(*cols)
-    merged = fresh if store is None else store.select(*cols).unionByName(fresh)
-    return merged.dropDuplicates(["partition_no", "msg_offset"])
+    table = KeyedTable(spark, fresh_dir(spark, "result-log"), RESULT_LOG, keys=("window_start", "emoji_type"))
+    current = _current(spark, base_dir)
+    for _, arrived in arrival_batches(spark, base_dir, RESULT_TOPIC):
+        table.merge(current.where(arrived), merge_results)
+    return current_counts(table.read())
 
 
 def result_count_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,10 +173,10 @@ def result_publish_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def changelog_batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys where published counts and a batch recount from the raw topic disagree."""
-    published = result_table_upsert(spark, base_dir).select(
+    published = current_counts(_current(spark, base_dir)).select(
         "window_start", "emoji_type", F.col("count").alias("published")
     )
-    recomputed = popular_reactions_batch(spark, base_dir).select(
+    recomputed = popular_counts(spark, base_dir).select(
         "window_start", "emoji_type", F.col("count").alias("recomputed")
     )
     on = (published["window_start"] == recomputed["window_start"]) & published["emoji_type"].eqNullSafe(
@@ -204,5 +212,7 @@ def encode_results(rows: DataFrame) -> DataFrame:
 
 
 def publish_result_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The batch recount encoded as result-topic records."""
-    return encode_results(popular_reactions_batch(spark, base_dir))
+    """The batch recount as records of the result topic, as written there; a failed write fails the job."""
+    topic = fresh_dir(spark, "result-topic")
+    publish_once(encode_results(popular_counts(spark, base_dir)), topic, 0)
+    return spark.read.parquet(topic).select("window_start", "emoji_type", "key", "value")

@@ -16,11 +16,13 @@ from applause.operators.envelopes import events_of, timed
 from applause.operators.windows import keep_popular, result_rows, window_counts
 from applause.plans.common import events, timed_events
 from applause.schemas import RAW_FIELDS
-from applause.session import use_utc
+from applause.session import fresh_dir, use_utc
+from applause.sources.keyed_table import KeyedTable
 from applause.sources.topics import raw_rows
 
 BURST_US = 5_000_000
 TYPE_AND_TIME = ("emoji_type", "event_time")
+RESULT = "window_start string, window_end string, emoji_type string, count bigint"
 
 
 def sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,9 +30,21 @@ def sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return result_rows(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME)))
 
 
+def popular_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The counting service's result computed in batch: counts above 1."""
+    return keep_popular(sliding_window_counts(spark, base_dir))
+
+
+def replace_windows(stored: DataFrame, recount: DataFrame) -> DataFrame:
+    """Stored results with every recounted window as it is now: groups that fell to the threshold go."""
+    return stored.join(recount.select("window_start").distinct(), "window_start", "left_anti").unionByName(keep_popular(recount))
+
+
 def popular_reactions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The counting service's result recomputed in batch: counts above 1."""
-    return result_rows(keep_popular(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME))))
+    """The recount of the counting service's result, merged into a stored table of results by window."""
+    results = KeyedTable(spark, fresh_dir(spark, "results"), RESULT, keys=("window_start",))
+    results.merge(sliding_window_counts(spark, base_dir), replace_windows)
+    return results.read()
 
 
 def hourly_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +55,7 @@ def hourly_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first ten rows of the full snapshot, ordered by window start then type (null first)."""
-    rows = popular_reactions_batch(spark, base_dir)
+    rows = popular_counts(spark, base_dir)
     return rows.orderBy(F.col("window_start").asc(), F.col("emoji_type").asc_nulls_first()).limit(10)
 
 

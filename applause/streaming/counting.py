@@ -26,7 +26,7 @@ from applause.functions.jsontext import decoded_text
 from applause.operators.envelopes import timed, unpack
 from applause.operators.windows import SLIDE, THRESHOLD, WINDOW, keep_popular, result_rows, window_counts
 from applause.plans.results import encode_results
-from applause.streaming.sinks import publish_once
+from applause.sources.folders import publish_once
 
 LATENESS = "5 seconds"
 SNAPSHOT_EVERY = "5 seconds"

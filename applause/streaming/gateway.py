@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from applause.functions.eventtime import micros
 from applause.plans.requests import FLUSH_MS, REQUEST, accepted_events, pack_envelopes, verdicts
-from applause.streaming.sinks import publish_once
+from applause.sources.folders import publish_once
 
 EVENT_TOPIC_PARTITIONS = 8
 
@@ -42,9 +42,9 @@ def _gateway_writer(out_dir: str):
             last = F.lit(rows.agg(F.max("flush")).first()[0])
             closed = rows.where((F.col("flush") < last) & F.col("request_id").isNotNull()).drop("flush").distinct()
             publish_once(rows.where(F.col("flush") == last).drop("flush"), waiting, batch_id)
-            refused = verdicts(closed).where(~F.col("accepted")).drop("body_json", "accepted")
-            publish_once(refused, f"{out_dir}/quarantine", batch_id)
-            publish_once(envelope_records(pack_envelopes(accepted_events(closed)), batch_id), f"{out_dir}/events", batch_id)
+            judged = verdicts(closed)
+            publish_once(judged.where(~F.col("accepted")).drop("body_json", "accepted"), f"{out_dir}/quarantine", batch_id)
+            publish_once(envelope_records(pack_envelopes(accepted_events(judged)), batch_id), f"{out_dir}/events", batch_id)
         finally:
             rows.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from applause.streaming.counting import RESULT_RECORD, ServiceRun, start_service
 from applause.streaming.gateway import start_gateway
 from applause.streaming.relay import start_cluster_readers, start_relay
-from applause.streaming.sinks import published_stream
+from applause.sources.folders import published_stream
 
 TOPIC_RECORD = "partition_no int, msg_offset bigint, append_ts timestamp, msg_key binary, msg_value binary"
 FORWARDED = "partition_no int, msg_offset bigint, value string"

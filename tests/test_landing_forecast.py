@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from applause.plans import forecast, landing
 from applause.plans.common import events
 from applause.session import fresh_dir
+from applause.sources.landing import landing_files
 
 
 def test_landing_stream_matches_batch(spark, data_root):
@@ -19,7 +20,7 @@ def test_landing_stream_matches_batch(spark, data_root):
         name = r["file_path"].replace("/", "_")
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
             f.write(r["content"])
-    q = landing.start_landing_counts(spark, folder, os.path.join(root, "out"), available_now=True)
+    q = landing.start_landing_counts(landing_files(spark, folder), os.path.join(root, "out"), available_now=True)
     q.awaitTermination()
     streamed = spark.read.parquet(os.path.join(root, "out", "counts"))
     batch = landing.event_file_ingest(spark, base)
