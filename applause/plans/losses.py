@@ -9,7 +9,7 @@ from applause.functions.eventtime import recovered_time, wire_time
 from applause.functions.jsontext import decoded_text, has_scalar_element, is_json_object, json_value
 from applause.operators.envelopes import events_of
 from applause.plans.common import events
-from applause.plans.requests import requests, verdicts
+from applause.plans.requests import posted_events, requests, verdicts
 from applause.schemas import EVENT
 from applause.session import fresh_dir, use_utc
 from applause.sources.topics import raw_records, raw_rows
@@ -50,11 +50,8 @@ def accepted_request_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame
     Both sides are counted in one aggregate over (user, type, time text), where nulls match.
     """
     group = ("user_id", "emoji_type", "ts_text")
-    accepted = verdicts(requests(spark, base_dir, "content_type", "body")).where("accepted")
-    posted = accepted.select(F.get(events_of(F.col("body")), F.lit(0)).alias("event")).select(
-        "event.user_id", "event.emoji_type", F.col("event.timestamp").alias("ts_text"), F.lit(1).alias("posted")
-    )
-    on_topic = events(spark, base_dir).select(*group, F.lit(0).alias("posted"))
+    posted = posted_events(verdicts(requests(spark, base_dir, "content_type", "body"))).withColumn("posted", F.lit(1))
+    on_topic = events(spark, base_dir, fields=group).select(*group, F.lit(0).alias("posted"))
     counts = posted.unionByName(on_topic).groupBy(*group).agg(
         F.sum("posted").alias("n_accepted"), F.sum(1 - F.col("posted")).alias("n_on_topic")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from applause.functions.eventtime import bound_text, slot, slot_start, wire_time
 from applause.functions.jsontext import decoded_text, is_truthy
 from applause.operators.envelopes import events_of, timed
-from applause.operators.windows import keep_popular, result_rows, window_counts
+from applause.operators.windows import combine_panes, keep_popular, pane_counts, result_rows, window_counts
 from applause.plans.common import events, timed_events
 from applause.schemas import RAW_FIELDS
 from applause.session import fresh_dir, use_utc
@@ -27,7 +27,8 @@ RESULT = "window_start string, window_end string, emoji_type string, count bigin
 
 def sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All (window, type) counts, 10 s windows sliding 5 s, no threshold."""
-    return result_rows(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME)))
+    panes = pane_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME), pane=5)
+    return result_rows(combine_panes(panes, pane=5, size=10, slide=5))
 
 
 def popular_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def popular_reactions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts above 1 in 1 h windows sliding 30 min, for match-level trends."""
-    counts = window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME), size="1 hour", slide="30 minutes")
-    return result_rows(keep_popular(counts))
+    panes = pane_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME), pane=1800)
+    return result_rows(keep_popular(combine_panes(panes, pane=1800, size=3600, slide=1800)))
 
 
 def snapshot_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def approx_distinct_reactors_per_window(spark: SparkSession, base_dir: str) -> D
 
 def top3_emoji_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most used non-null types in each window (ties by type, code point order)."""
-    counts = result_rows(window_counts(timed_events(spark, base_dir, fields=TYPE_AND_TIME))).where(
+    counts = sliding_window_counts(spark, base_dir).where(
         F.col("emoji_type").isNotNull()
     )
     rank = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("emoji_type").asc())
