@@ -1,7 +1,7 @@
 """License statements in documents, by an exact set-similarity join with known notices.
 
 A stretch of text, at most twice as long as a notice and over any line breaks, matches it if it contains at least four fifths
-of the notice's distinct words. The notice words are ordered by how many documents use them, rarest first. A match must
+of the notice's distinct words, its name among them. The notice words are ordered by how many documents use them, rarest first. A match must
 hold one of a notice's first few words (prefix filter), so only the text around those is looked at; it must have enough
 notice words at all (length filter) and enough of those that are no rarer than the one found (positional filter). Only
 what is left is compared in full. Everything is made of DataFrame operations.
@@ -19,21 +19,21 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CONTAINMENT = 0.8
 
-#: Label and usual wording of license notices.
+#: Label and usual wording of license notices, and the word that tells a notice from others and may not be missing.
 NOTICES = [
-    ("agpl", "GNU Affero General Public License"),
-    ("all-rights-reserved", "All rights reserved"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc0", "This work has been dedicated to the public domain under CC0 1.0 Universal"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("agpl", "GNU Affero General Public License", "affero"),
+    ("all-rights-reserved", "All rights reserved", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by", "Licensed under CC BY 4.0", "by"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "sa"),
+    ("cc0", "This work has been dedicated to the public domain under CC0 1.0 Universal", "cc0"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "general"),
+    ("lgpl", "GNU Lesser General Public License", "lesser"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
 ]
 
 
@@ -42,10 +42,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), NOT_WORD), "")
 
 
-def _notices(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """(notice, label, length, parts, need): number of words, distinct words and how many of those a match must hold."""
-    rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, label string, wording string")
-    parts = rows.select("notice", "label", F.size(words(F.col("wording"))).alias("length"), F.array_distinct(words(F.col("wording"))).alias("parts"))
+def _notices(spark: SparkSession, notices: list[tuple[str, str, str]]) -> DataFrame:
+    """(notice, label, name, length, parts, need): number of words, distinct words and how many of those a match must hold."""
+    rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, label string, wording string, name string")
+    parts = rows.select("notice", "label", "name", F.size(words(F.col("wording"))).alias("length"), F.array_distinct(words(F.col("wording"))).alias("parts"))
     return parts.withColumn("need", F.ceil(F.size("parts") * F.lit(CONTAINMENT) - 1e-9).cast("int"))
 
 
@@ -66,7 +66,7 @@ def similar_stretches(blocks: DataFrame, prefix: DataFrame) -> DataFrame:
     """(row, label, shared, containment, covered) for the notices that reach the threshold around a telling word.
 
     ``blocks``: (row, at, start, near) with the word number of a telling word and the words around it, from number ``start``;
-    ``prefix``: (word, rest, label, length, parts, need) with the notices' telling words and the parts that are no rarer.
+    ``prefix``: (word, rest, label, name, length, parts, need) with the notices' telling words and the parts that are no rarer.
     ``covered`` lists the numbers of the words that the best stretch shares with the notice: most words, then in the notice's
     order, then the shortest.
     """
@@ -80,14 +80,15 @@ def similar_stretches(blocks: DataFrame, prefix: DataFrame) -> DataFrame:
         found = F.filter(F.transform("parts", lambda w: F.array_position(window, w).cast("int")), lambda p: p > 0)
         covered = F.transform(found, lambda p: p + first + F.col("start") - 1)
         ordered = found == F.array_sort(found)
-        return F.struct(F.size(found).alias("shared"), ordered.alias("ordered"), (-F.array_max(found)).alias("short"), covered.alias("covered"))
+        named = (F.col("name") == "") | F.array_contains(window, F.col("name"))
+        return F.struct(F.when(named, F.size(found)).otherwise(0).alias("shared"), ordered.alias("ordered"), (-F.array_max(found)).alias("short"), covered.alias("covered"))
 
     starts = F.filter(F.sequence(F.greatest(here - 2 * F.col("length") + 1, F.lit(0)), here), lambda k: F.array_contains("parts", F.get("near", k)))
     best = pairs.withColumn("best", F.array_max(F.transform(starts, stretch))).where(F.col("best.shared") >= F.col("need"))
     return best.select("row", "label", "best.shared", (F.col("best.shared") / F.size("parts")).alias("containment"), "best.covered")
 
 
-def license_statements(spark: SparkSession, docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def license_statements(spark: SparkSession, docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """License phrases and notices of every document (doc_id, text).
 
     ``n_base`` counts phrases, ``first_word`` and ``last_word`` say where the first and last begin; ``score`` is the largest
@@ -104,8 +105,8 @@ def license_statements(spark: SparkSession, docs: DataFrame, notices: list[tuple
     telling = []
     for r in rows:
         ordered = sorted(r.parts, key=lambda w: (counts.get(w, 0), w))
-        telling += [(ordered[k], ordered[k:], r.label, r.length, r.parts, r.need) for k in range(len(ordered) - r.need + 1)]
-    prefix = spark.createDataFrame(telling, "word string, rest array<string>, label string, length int, parts array<string>, need int")
+        telling += [(ordered[k], ordered[k:], r.label, r.name, r.length, r.parts, r.need) for k in range(len(ordered) - r.need + 1)]
+    prefix = spark.createDataFrame(telling, "word string, rest array<string>, label string, name string, length int, parts array<string>, need int")
     telling_words = sorted({t[0] for t in telling})
 
     # One pass reads the texts: it leaves the phrases and the words around each telling word.

@@ -113,6 +113,19 @@ def test_license_statements(spark, docs):
     assert {k: r.labels for k, r in by_id(licenses.license_statements(spark, near)).items()} == {1: "agpl", 2: "cc-by-nc", 3: ""}
 
 
+def test_a_notice_needs_its_name(spark):
+    wanted = {
+        "free software under the GNU General Public License": "gpl",
+        "Released under the Apache License.": "apache",
+        "Our map was released under the new license by the city.": "",
+        "licensed under CC 4.0": "",
+        "released, under MIT": "",
+        "released under the MIT terms": "mit",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert [r.labels for _, r in sorted(by_id(licenses.license_statements(spark, rows)).items())] == list(wanted.values())
+
+
 def test_license_notices_across_and_within_lines(spark):
     wanted = {
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
