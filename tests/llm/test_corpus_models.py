@@ -151,10 +151,13 @@ def test_resampling_keeps_good_text(spark):
 
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("component", F.lit(1))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    extra = ["component", "hits", "personal", "_row", "row", "others", "new", "words"]
+    docs = docs.select("*", *[F.lit(i).alias(name) for i, name in enumerate(extra)])
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+        assert [tuple(r) for r in kept.select(*extra).distinct().collect()] == [tuple(range(len(extra)))]
         assert stage(spark, docs.limit(0), folder).count() == 0
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
