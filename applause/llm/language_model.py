@@ -1,8 +1,8 @@
 """Log-probabilities of documents under a smoothed n-gram model of the corpus.
 
 The model is a backoff automaton. Every word of the training text is a state, with an arc for every word that
-ever followed it there; a weighted failure arc leads to the root, which knows every single word. A text is scored in one pass
-that adds up log-probabilities.
+ever followed it there; a weighted failure arc leads to the root, which knows every single word. A text is scored from left to
+right: each word moves on from the state that the words before it led to, and adds the log-probabilities of the arcs taken.
 
 The model grows with the corpus, so it is never in one place: documents are dealt into shards, and each shard receives
 the corpus counts of its own words and word pairs. To get them, a shard sends sorted 64-bit keys of its n-grams,
@@ -25,6 +25,8 @@ from applause.sources.tables import read_table
 SHARD_CHARS = 12_000_000
 #: Shards for each range of keys; a range holds about as many n-grams as so many shards.
 SHARDS_A_RANGE = 2
+#: Words that one walk through the automaton covers. A state knows one word, so the next walk of a long text can start at once.
+WALK_WORDS = 1_024
 #: Occurrences of a word at which its arcs count as much as the root.
 ROOT_WEIGHT = 500.0
 #: The end of a text, counted as a token. Words hold no white space, so none equals it.
@@ -59,6 +61,51 @@ class Backoff:
         return (pairs + ROOT_WEIGHT * self.root(counts)) / (before + ROOT_WEIGHT)
 
 
+class Automaton:
+    """States, arcs and failure arcs for the words of one shard, with log10 weights.
+
+    State ``w`` follows word ``w``; ``ROOT`` follows words never seen in training. ``counts`` are the words' training counts,
+    ``pairs`` those of each word (``after``) behind another (``before``); pairs never seen have no arc.
+    """
+
+    ROOT = -1
+
+    def __init__(self, model: Backoff, counts: np.ndarray, before: np.ndarray, after: np.ndarray, pairs: np.ndarray):
+        seen = pairs > 0
+        before, after, pairs = before[seen], after[seen], pairs[seen]
+        names = before * len(counts) + after
+        order = np.argsort(names)
+        #: Closed by a name that no arc has, so that every search ends at an arc.
+        self._arcs = np.append(names[order], np.iinfo(np.int64).max)
+        self._weights = np.log10(model.following(pairs, counts[before], counts[after]))[order]
+        self._failure = np.log10(ROOT_WEIGHT / (counts + ROOT_WEIGHT))
+        self._root = np.log10(model.root(counts))
+        self._next = np.where(counts > 0, np.arange(len(counts)), self.ROOT)
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after reading one word in each of ``states``, and the weights of the arcs taken."""
+        names = states * len(self._next) + words
+        arcs = np.searchsorted(self._arcs, names)
+        taken = (self._arcs[arcs] == names) & (states != self.ROOT)
+        weights = self._root[words]
+        weights[taken] = self._weights[arcs[taken]]
+        failed = ~taken & (states != self.ROOT)
+        weights[failed] += self._failure[states[failed]]
+        return self._next[words], weights
+
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """The weight of every word of a text, or of texts in a row that all end with the same token, read in equal walks."""
+        weights = np.empty(len(words))
+        starts = np.arange(0, len(words), WALK_WORDS)
+        states = self._next[words[starts - 1]]
+        for at in range(min(WALK_WORDS, len(words))):
+            places = starts + at
+            if places[-1] >= len(words):
+                places = places[:-1]
+            states, weights[places] = self.step(states[: len(places)], words[places])
+        return weights
+
+
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers with their first bytes together, then their second ones and so on, which compresses well."""
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -139,15 +186,12 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
         lengths, *ngrams = _ngrams(table.column("text"))
         known = known.sort_by([("size", "ascending"), ("range", "ascending")])
         total = np.concatenate([_unpacked(n.as_py(), np.int64) for n in known.column("n")])
-        found = []
-        for keys in ngrams:
-            kinds, at = np.unique(keys, return_inverse=True)
-            found.append(total[: len(kinds)][at])
-            total = total[len(kinds) :]
-        words, pairs = found
-        starts = np.cumsum(lengths) - lengths
+        kinds, text = np.unique(ngrams[0], return_inverse=True)
+        counts, pairs = np.split(total, [len(kinds)])
+        first = np.unique(ngrams[1], return_index=True)[1]
+        likely = Automaton(model, counts, text[first - 1], text[first], pairs).read(text)
+        starts, words = np.cumsum(lengths) - lengths, counts[text]
         base = np.log10((words + 1) / (model.train_tokens + model.distinct + 1))
-        likely = np.log10(model.following(pairs, np.roll(words, 1), words))
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
