@@ -2,8 +2,7 @@
 
 Each Arrow batch of documents is a shard with a full-text index of its own. Ten-word windows of the benchmark
 items are searched in it backwards, their occurrences are located, and the words they cover are merged into spans.
-Words that no item uses cannot lie in an occurrence, so a shard indexes only the stretches between them that are
-long enough for a window. Documents are never shuffled.
+The index holds every word of the shard; those that no item uses share one symbol. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -49,7 +48,8 @@ class Windows:
         self.rows = np.zeros((len(owners), width), np.int64)
         for row, window in zip(self.rows, owners):
             row[: len(window)] = window
-        self.shortest = int(self.lengths.min()) if owners else width
+        #: Stands for every word of no item.
+        self.other = len(self.numbers) + 1
 
 
 def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,28 +60,22 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def search_shard(texts: list[str | None], windows: Windows) -> list[tuple[int, list, list, list]]:
     """(n_words, items, word spans, text spans) for each text of a shard."""
-    number = windows.numbers.get
-    sizes, parts = [], []
-    kept_at, passages, base = [], [], 0
+    number, other = windows.numbers.get, windows.other
+    shard = []
     for text in texts:
         words = words_of(text)
-        ids = np.fromiter((number(w, 0) for w in words), np.int64, len(words))
-        sizes.append(len(ids))
-        for start, end in zip(*runs(ids > 0)):
-            if end - start >= windows.shortest:
-                passages += (ids[start:end], [0])
-                kept_at.append(np.arange(base + start, base + end + 1))
-        base += len(ids) + 1  # a gap between documents
+        shard += (np.fromiter((number(w, other) for w in words), np.int64, len(words)), [0])
+    sizes = [len(words) for words in shard[::2]]
     first = np.cumsum([0, *[n + 1 for n in sizes]])
-    covered = np.zeros(base + 1, np.int64)
+    covered = np.zeros(first[-1] + 1, np.int64)
     items: dict[int, set[int]] = {}
-    if passages and len(windows.rows):
-        index, origin = FMIndex(np.concatenate(passages)), np.concatenate(kept_at)
+    if sum(sizes) and len(windows.rows):
+        index = FMIndex(np.concatenate(shard))
         low, high = index.search(windows.rows, windows.lengths)
         hits = np.maximum(high - low, 0)
         which = np.repeat(np.arange(len(hits)), hits)
         rows = np.arange(len(which)) - np.repeat(np.cumsum(hits) - hits, hits) + low[which]
-        starts = origin[index.locate(rows)]
+        starts = index.locate(rows)
         np.add.at(covered, starts, 1)
         np.add.at(covered, starts + windows.lengths[which], -1)
         documents = np.searchsorted(first, starts, side="right") - 1

@@ -34,22 +34,38 @@ class FMIndex:
 
     @staticmethod
     def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
-        """Prefix doubling. Each separator counts as a symbol of its own, so no comparison passes it."""
+        """Prefix doubling. Each separator counts as a symbol of its own, so no comparison passes it.
+
+        The first sort compares as many symbols at once as one number holds. Later ones take only suffixes that are still
+        equal to others, each ranked by the place where its group of equals starts.
+        """
         n = len(text)
         gaps = np.flatnonzero(text == 0)
-        rank = text + len(gaps)
-        rank[gaps] = np.arange(len(gaps))
-        width = 1
+        symbols = text + len(gaps)
+        symbols[gaps] = np.arange(len(gaps))
+        bits = int(symbols.max() + 1).bit_length()
+        width = max(1, 63 // bits)
+        key = np.zeros(n + width, np.int64)
+        for ahead in range(width):
+            key[: max(0, n - ahead)] |= (symbols[ahead:] + 1) << (width - 1 - ahead) * bits
+        key = key[:n]
+        order = np.argsort(key, kind="stable")
+        rank = np.empty(n, np.int64)
+        at, sorted_keys = np.arange(n), key[order]
         while True:
-            later = np.zeros(n, np.int64)
-            later[: n - width] = rank[width:] + 1
-            key = rank * (max(n, int(rank.max())) + 2) + later if width < n else rank
-            order = np.argsort(key, kind="stable")
-            fresh = np.empty(n, np.int64)
-            fresh[order] = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
-            if fresh.max() == n - 1:
+            # ``at`` are the open places of ``order``; a group starts where the sorted key changes.
+            fresh = np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1]))
+            rank[order[at]] = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
+            alone = fresh & np.append(fresh[1:], True)
+            at = at[~alone]
+            if not len(at):
                 return order
-            rank, width = fresh, width * 2
+            open_suffixes = order[at]
+            later = open_suffixes + width
+            key = rank[open_suffixes] * (n + 1) + np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0)
+            by_key = np.argsort(key, kind="stable")
+            order[at], sorted_keys = open_suffixes[by_key], key[by_key]
+            width *= 2
 
     def _rank(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How often each symbol stands in the transform before each row."""
