@@ -1,6 +1,6 @@
 """Benchmark passages in training documents.
 
-Each Arrow batch of documents is a shard with a full-text index of its own. Ten-word windows of the benchmark
+Documents form shards of bounded size, each with a full-text index of its own. Ten-word windows of the benchmark
 items are searched in it backwards, their occurrences are located, and the words they cover are merged into spans.
 The index holds every word of the shard; those that no item uses share one symbol. Documents are never shuffled.
 """
@@ -22,6 +22,8 @@ from applause.sources.tables import read_table
 WINDOW_WORDS = 10
 #: Benchmark text that one search structure holds; a larger benchmark is searched block by block.
 BLOCK_CHARS = 16_000_000
+#: Text that one index covers; a longer document has its own.
+SHARD_CHARS = 8_000_000
 
 #: Digits, letters and everything beyond ASCII make words; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -58,6 +60,20 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def shards_of(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in groups of at most ``SHARD_CHARS`` characters or one text."""
+    shard, size = [], 0
+    for text in texts:
+        length = len(text or "")
+        if shard and size + length > SHARD_CHARS:
+            yield shard
+            shard, size = [], 0
+        shard.append(text)
+        size += length
+    if shard:
+        yield shard
+
+
 def search_shard(texts: list[str | None], windows: Windows) -> list[tuple[int, list, list, list]]:
     """(n_words, items, word spans, text spans) for each text of a shard."""
     number, other = windows.numbers.get, windows.other
@@ -111,9 +127,9 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIND
         windows = spark.sparkContext.broadcast(Windows([tuple(r) for r in rows], width))
 
         @F.pandas_udf(FOUND)
-        def find(shards: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in shards:
-                found = search_shard(texts.tolist(), windows.value)
+        def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                found = [row for shard in shards_of(texts.tolist()) for row in search_shard(shard, windows.value)]
                 yield pd.DataFrame(found, columns=["n_words", "items", "words", "spans"])
 
         return find
