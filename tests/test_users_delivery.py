@@ -124,3 +124,11 @@ def test_fan_out_laws(spark, data_root):
     vol = delivery.cluster_delivery_volume(spark, base).collect()
     assert delivery.subscriber_broadcast(spark, base).count() == sum(r.n_deliveries for r in vol)
     assert all(r.n_results == accepted for r in vol)
+
+
+def test_connections_are_never_broadcast(spark):
+    deliveries = spark.createDataFrame([(1, 0, n) for n in range(5)], "cluster_id int, partition_no int, msg_offset bigint")
+    subs = spark.createDataFrame([(7, 1), (8, 1), (9, 2)], "subscriber_id bigint, cluster_id int")
+    sent = delivery.broadcast_to_subscribers(deliveries, subs)
+    assert "Broadcast" not in sent._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.subscriber_id, r.msg_offset) for r in sent.collect()) == [(s, n) for s in (7, 8) for n in range(5)]
