@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,3 +64,15 @@ def test_panes_give_any_window(spark, data_root):
     panes = pane_counts(ev, pane=5).cache()
     for size, slide in ((10, 5), (60, 60), (3600, 1800), (25, 10)):
         assert same(combine_panes(panes, 5, size, slide), window_counts(ev, f"{size} seconds", f"{slide} seconds"))
+
+
+def test_tasks_share_a_slice_and_slices_keep_their_order(spark, tmp_path):
+    # Hashes of the row number, made up for the test, as text that hardly compresses.
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{k}")), 512) for k in range(8)])
+    rows = spark.range(24_000).select(F.timestamp_seconds("id").alias("ts"), text.alias("text"))
+    streams = list(replay_in_order(spark, rows, "ts", str(tmp_path), runs=1, least_slices=2))
+    files = sorted((tmp_path / "topic").glob("*.parquet"), key=lambda f: f.stat().st_mtime)
+    times = [pq.read_table(f)["ts"].to_pylist() for f in files]
+    assert len(streams) == 1 and len(files) == 2
+    assert all(pq.ParquetFile(f).metadata.num_row_groups > 1 for f in files)
+    assert max(times[0]) < min(times[1]) and sum(map(len, times)) == 24_000
