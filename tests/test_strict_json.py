@@ -55,3 +55,13 @@ def test_results(spark):
         (0, "not_json"), (1, "not_json"), (2, "not_json"), (3, "not_json"), (4, "missing_key")
     ]
     assert [r.msg_offset for r in forward_value(parsed).collect()] == [5]
+
+
+def test_texts_are_decoded_and_parsed_once(spark):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    records = spark.createDataFrame([(0, 1, bytearray(EVENT.encode()))], "partition_no int, msg_offset bigint, msg_value binary")
+    assert plan(unpack(records)).count("makeValid") == 1
+    posted = spark.createDataFrame([(1, "application/json", EVENT)], "request_id bigint, content_type string, body string")
+    assert plan(verdicts(posted).where("accepted").select("request_id", "reason")).lower().count("parsejson") == 1
