@@ -18,7 +18,7 @@ def highlight_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     Events are first counted per 5 s slot, user and type. Bursts and moments both come from those counts,
     and a moment finds its events through the slots that it covers. ``top_type`` is the smallest on a tie.
     """
-    per_slot = timed_events(spark, base_dir).groupBy(
+    per_slot = timed_events(spark, base_dir, fields=("user_id", "emoji_type", "event_time")).groupBy(
         slot(F.col("event_time"), BURST_US).alias("slot"), "user_id", "emoji_type"
     ).agg(F.count(F.lit(1)).alias("n"))
     found = bursts(per_slot.groupBy("slot").agg(F.sum("n").alias("n_events")))

@@ -152,3 +152,8 @@ def test_forecast_follows_equally_busy_minutes(spark):
     got = forecast.rhythm_forecast(spark.createDataFrame(rows, "minute_start timestamp, n_events bigint"), 3).orderBy("horizon").collect()
     assert [(r.horizon, r.forecast_events) for r in got] == [(1, 100), (2, 30), (3, 10)]
     assert [r.minute_start for r in got] == [start + dt.timedelta(minutes=16 + i) for i in range(3)]
+
+
+def test_highlights_shuffle_no_time_text(spark, data_root):
+    plan = audience.highlight_moments(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    assert "ts_text" not in plan
