@@ -28,6 +28,7 @@ SHARD_CHARS = 8_000_000
 #: Digits, letters and everything beyond ASCII make words; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+SEPARATOR = np.zeros(1, np.int32)
 FOUND = "n_words long, items array<long>, words array<struct<start:bigint,end:bigint>>, spans array<struct<start:bigint,end:bigint>>"
 
 
@@ -80,10 +81,10 @@ def search_shard(texts: list[str | None], windows: Windows) -> list[tuple[int, l
     shard = []
     for text in texts:
         words = words_of(text)
-        shard += (np.fromiter((number(w, other) for w in words), np.int64, len(words)), [0])
+        shard += (np.fromiter((number(w, other) for w in words), np.int32, len(words)), SEPARATOR)
     sizes = [len(words) for words in shard[::2]]
     first = np.cumsum([0, *[n + 1 for n in sizes]])
-    covered = np.zeros(first[-1] + 1, np.int64)
+    covered = np.zeros(first[-1] + 1, np.int32)
     items: dict[int, set[int]] = {}
     if sum(sizes) and len(windows.rows):
         index = FMIndex(np.concatenate(shard))

@@ -12,11 +12,12 @@ class FMIndex:
 
     The Burrows-Wheeler transform is kept as a wavelet matrix, whose ranks narrow the range of matching
     suffixes for one more symbol at a time, from a pattern's end. Positions are kept for every eighth symbol and for
-    the first of each passage; other rows walk back to one of those.
+    the first of each passage; other rows walk back to one of those. Numbers take 32 bits where they can, as the
+    arrays are as long as the text.
     """
 
     def __init__(self, text: np.ndarray):
-        text = np.concatenate((text.astype(np.int64), [0]))
+        text = np.append(text, 0).astype(np.int32)
         suffixes = self._sorted_suffixes(text)
         self._levels = max(1, int(text.max()).bit_length())
         self._before = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=1 << self._levels))))
@@ -29,7 +30,7 @@ class FMIndex:
             column = np.concatenate((column[~bit], column[bit]))
         self._previous = previous
         self._sampled = (suffixes % SAMPLE_EVERY == 0) | (previous == 0)
-        self._sample_rank = np.cumsum(self._sampled) - 1
+        self._sample_rank = np.cumsum(self._sampled, dtype=np.int32) - 1
         self._samples = suffixes[self._sampled]
 
     @staticmethod
@@ -47,24 +48,27 @@ class FMIndex:
         width = max(1, 63 // bits)
         key = np.zeros(n + width, np.int64)
         for ahead in range(width):
-            key[: max(0, n - ahead)] |= (symbols[ahead:] + 1) << (width - 1 - ahead) * bits
+            key[: max(0, n - ahead)] |= (symbols[ahead:].astype(np.int64) + 1) << (width - 1 - ahead) * bits
+        del symbols
         key = key[:n]
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.int64)
-        at, sorted_keys = np.arange(n), key[order]
+        order = np.argsort(key, kind="stable").astype(np.int32)
+        rank = np.empty(n, np.int32)
+        at, sorted_keys = np.arange(n, dtype=np.int32), key[order]
+        del key
         while True:
             # ``at`` are the open places of ``order``; a group starts where the sorted key changes.
             fresh = np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1]))
-            rank[order[at]] = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
+            rank[order[at]] = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at), dtype=np.int32), 0))]
             alone = fresh & np.append(fresh[1:], True)
             at = at[~alone]
             if not len(at):
                 return order
             open_suffixes = order[at]
-            later = open_suffixes + width
-            key = rank[open_suffixes] * (n + 1) + np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0)
+            later = open_suffixes.astype(np.int64) + width
+            key = rank[open_suffixes].astype(np.int64) * (n + 1) + np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0)
             by_key = np.argsort(key, kind="stable")
             order[at], sorted_keys = open_suffixes[by_key], key[by_key]
+            del later, key, by_key
             width *= 2
 
     def _rank(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -92,7 +96,7 @@ class FMIndex:
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Text positions of suffix rows."""
-        at, steps = rows.copy(), np.zeros(len(rows), np.int64)
+        at, steps = rows.astype(np.int64), np.zeros(len(rows), np.int64)
         on = np.flatnonzero(~self._sampled[at])
         while len(on):
             symbols = self._previous[at[on]]
