@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from applause.plans import common, raw_topic
 from applause.session import fresh_dir
+from applause.sources.topics import RAW_TOPIC, topic_records
 
 
 def same(a, b):
@@ -34,3 +35,18 @@ def test_empty_topic(spark, data_root, tmp_path):
     table.where("false").write.parquet(f"{tmp_path}/emoji_messages.parquet")
     assert raw_topic.unpack_envelopes(spark, str(tmp_path)).count() == 0
     assert raw_topic.raw_record_dedup(spark, str(tmp_path)).count() == 0
+
+
+def test_repeated_records_are_read_once_without_shuffling_events(spark, tmp_path):
+    # Made-up records in 12 files; one is twice in a file and others are in several files.
+    value = """encode(concat('[{"emoji_type":"', id, '"}]'), 'utf-8') AS msg_value"""
+    records = spark.range(40).selectExpr("int(id % 3) AS partition_no", "id AS msg_offset", "timestamp_seconds(id) AS append_ts", value)
+    dump = records.union(records.where("id < 9")).union(records.where("id = 5")).union(records.where("id = 5"))
+    dump.repartition(12).write.parquet(f"{tmp_path}/emoji_messages.parquet")
+    for most_repeated in (9, 8):
+        read = topic_records(spark, str(tmp_path), RAW_TOPIC, "append_ts", "msg_value", most_repeated=most_repeated)
+        assert read.count() == 40 and same(read, records)
+    events = common.events(spark, str(tmp_path))
+    assert events.count() == 40
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "emoji_type" in line]
