@@ -63,6 +63,7 @@ def recovered_events(records: DataFrame) -> DataFrame:
 
     Cause 'envelope': objects in an array that also holds a number, string or boolean, or in an array under
     the key ``events`` of an object. Cause 'time': events of other records whose time text is not wire time.
+    Most records give events and hide no others, so only the rest are parsed a second time, with their JSON types.
     """
     text = decoded_text("msg_value")
     v = F.col("v")
@@ -71,14 +72,19 @@ def recovered_events(records: DataFrame) -> DataFrame:
     )
     objects = F.transform("elements", lambda e: F.when(is_json_object(e), F.from_json(F.to_json(e), EVENT)))
     lost = F.col("elements").isNotNull()
+    # A key may be written with escapes.
+    may_have_key = ~F.col("text").startswith("[") & (F.col("text").contains("events") | F.col("text").contains("\\"))
+    typed = F.when(F.col("events").isNull() | may_have_key, json_value(F.col("text")))
     exploded = (
-        records.select("partition_no", "msg_offset", text.alias("text"), json_value(text).alias("v"))
-        .select("partition_no", "msg_offset", "text", elements.alias("elements"))
+        records.select("partition_no", "msg_offset", text.alias("text"))
+        .select("partition_no", "msg_offset", "text", events_of(F.col("text")).alias("events"))
+        .select("partition_no", "msg_offset", "events", typed.alias("v"))
+        .select("partition_no", "msg_offset", "events", elements.alias("elements"))
         .select(
             "partition_no",
             "msg_offset",
             F.when(lost, F.lit("envelope")).otherwise(F.lit("time")).alias("cause"),
-            F.posexplode(F.when(lost, objects).otherwise(events_of(F.col("text")))).alias("position", "event"),
+            F.posexplode(F.when(lost, objects).otherwise(F.col("events"))).alias("position", "event"),
         )
     )
     ts = F.col("event.timestamp")

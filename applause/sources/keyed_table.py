@@ -58,24 +58,25 @@ class KeyedTable:
         """The table as of now."""
         return self._rows(list(self._state()["buckets"].values()))
 
-    def merge(self, batch: DataFrame, combine: Combine, batch_id: str | None = None) -> None:
+    def merge(self, batch: DataFrame, combine: Combine, batch_id: str | None = None, large: bool = False) -> None:
         """Replace the rows of the batch's buckets with ``combine(those rows, batch)``.
 
         ``combine`` must leave rows alone whose keys the batch lacks. A named batch is merged once; merging it again
-        changes nothing.
+        changes nothing. A ``large`` batch is taken to touch every bucket, which saves storing it to find out.
         """
         state = self._state()
         if batch_id is not None and batch_id in state["batches"]:
             return
         stored = state["buckets"]
-        if stored:
+        look_first = bool(stored) and not large
+        if look_first:
             batch = batch.persist()
             touched = {str(row[0]) for row in batch.select(self._bucket()).distinct().collect()}
             stored = {bucket: folder for bucket, folder in stored.items() if bucket in touched}
         folder = f"{self._path}/rows/{state['version'] + 1}-{uuid.uuid4().hex[:12]}"
         merged = combine(self._rows(list(stored.values())), batch).withColumn("_bucket", self._bucket())
-        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
-        if state["buckets"]:
+        merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+        if look_first:
             batch.unpersist()
         names = [f.getPath().getName() for f in self._files.listStatus(self._file(folder))]
         fresh = {name.removeprefix("_bucket="): f"{folder}/{name}" for name in names if name.startswith("_bucket=")}
