@@ -22,8 +22,8 @@ from applause.sources.tables import read_table
 WINDOW_WORDS = 10
 #: Benchmark text that one search structure holds; a larger benchmark is searched block by block.
 BLOCK_CHARS = 16_000_000
-#: Text that one index covers; a longer document has its own.
-SHARD_CHARS = 8_000_000
+#: Text that one index covers; a longer document has its own. An index takes some 25 bytes a character while it is built.
+SHARD_CHARS = 2_000_000
 
 #: Digits, letters and everything beyond ASCII make words; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))

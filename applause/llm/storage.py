@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from applause.session import fresh_dir
+from applause.session import fresh_dir, settings
+
+#: Rows that a task passes to Python at once. A batch is held several times on its way, and whole texts are long.
+BATCH_ROWS = 1_000
 
 
 def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -14,7 +17,8 @@ def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
     the session's process ends.
     """
     path = fresh_dir(spark, "table")
-    df.write.parquet(path)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}):
+        df.write.parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -183,3 +183,10 @@ def test_accounts_end_at_their_length(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(personal_data.with_personal_data(docs))
     assert [[t[s.start : s.end] for s in found[k].personal if s.kind == "iban"] for k, t in enumerate(texts)] == list(texts.values())
+
+
+def test_an_index_covers_little_text_at_once():
+    texts = ["x" * 30_000] * 300 + [None, "y" * 3_000_000, "z"]
+    shards = list(decontamination.shards_of(texts))
+    assert [text for shard in shards for text in shard] == texts
+    assert all(len(shard) == 1 or sum(len(text or "") for text in shard) <= 2_000_000 for shard in shards)

@@ -1,7 +1,10 @@
 """Tables that the raw topic jobs store."""
 
+import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from applause.llm.storage import BATCH_ROWS, stored
 from applause.plans import common, raw_topic
 from applause.session import fresh_dir
 from applause.sources.topics import RAW_TOPIC, topic_records
@@ -50,3 +53,16 @@ def test_repeated_records_are_read_once_without_shuffling_events(spark, tmp_path
     assert events.count() == 40
     plan = events._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "emoji_type" in line]
+
+
+def test_stored_tables_pass_to_python_in_small_batches(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    @F.pandas_udf("long")
+    def batch_rows(ids: pd.Series) -> pd.Series:
+        return ids * 0 + len(ids)
+
+    table = stored(spark, spark.range(0, 5_000, 1, 1).select("id", batch_rows("id").alias("n")))
+    assert table.count() == 5_000
+    assert table.agg(F.max("n")).first()[0] == BATCH_ROWS
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
